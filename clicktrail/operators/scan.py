@@ -222,5 +222,7 @@ def ordered_scan(
             ),
         }
     )
-    helpers = [c for c in out.columns if c.startswith("_") and c != BLOCK]
+    produced = {f"{prefix}{name}" for name in ("has_prev", "seg_start", "seg_no", "pos", "seg_start_pos", "seg_start_ms")}
+    produced |= {f"{prefix}prev_{c}" for c in previous}
+    helpers = [c for c in out.columns if c.startswith("_") and c != BLOCK and c not in produced and c not in rows.columns]
     return out.drop(*helpers)
