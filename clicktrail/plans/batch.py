@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.time import epoch_ms, utc_day
+from clicktrail.functions.time import utc_day
 from clicktrail.operators import clean, ordering, paths, reports, sessions
 from clicktrail.operators.clean import DEFAULT_APP, MESSAGE_ID, unique_messages
 from clicktrail.operators.scan import SplitPolicy
+from clicktrail.schema import VIEW_COLUMNS
 from clicktrail.sources.tables import read_blocked_devices, read_page_views, table_path
 
 
@@ -100,6 +101,20 @@ def visits(
     return sessions.with_visits(rows, gap_ms)
 
 
+def enrich_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every eligible landed view, untouched, plus its referrer and landing flag."""
+    enriched = visits(spark, root, VIEW_COLUMNS)
+    return enriched.select(
+        *MESSAGE_ID,
+        *VIEW_COLUMNS,
+        "refer_page_id",
+        "refer_page_type",
+        "refer_page_param",
+        "refer_tab_page_id",
+        "is_landing_page",
+    )
+
+
 def referrer(spark: SparkSession, root: str) -> DataFrame:
     """The page that led to each eligible view within its visit."""
     return visits(spark, root).select(
@@ -280,10 +295,6 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_deliveries(page_views(spark, root))
 
 
-def future_ms(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival time of each message in epoch milliseconds."""
-    return page_views(spark, root).select(*MESSAGE_ID, epoch_ms("ingest_time").alias("ingest_ms"))
-
 
 # Ordering -------------------------------------------------------------------
 

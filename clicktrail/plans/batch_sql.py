@@ -350,3 +350,10 @@ FROM el
 QUALIFY row_number() OVER (PARTITION BY mid, floor(event_ms / 5000)
     ORDER BY event_ms DESC, src_partition DESC, src_offset DESC) = 1
 """
+
+REPEATED_PAYLOADS_SQL = """
+SELECT arg_min(partition, (timestamp, partition, "offset")) AS first_partition,
+    arg_min("offset", (timestamp, partition, "offset")) AS first_offset,
+    count(*) AS copies, CAST(octet_length(value) AS INT) AS bytes
+FROM view_payloads GROUP BY value HAVING count(*) >= 2
+"""
