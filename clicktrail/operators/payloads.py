@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktrail.deploy import ship_package
 from clicktrail.functions import wire
 from clicktrail.schema import (
     ENRICHED_FIELDS,
@@ -48,6 +49,7 @@ def decode_payloads(
     columns and a non-empty error text; an empty payload is a valid record
     with every field absent.
     """
+    ship_package(envelopes.sparkSession)
     passed = [*keep, "value"] if keep_value else list(keep)
     in_fields = {f.name: f for f in envelopes.schema.fields}
     out_schema = T.StructType(
@@ -106,6 +108,7 @@ def encode_enriched_views(enriched: DataFrame, ids: Sequence[str] = ("src_partit
     """
     view_cols = [name for _, name, _ in VIEW_FIELDS]
     extra = [name for _, name, _ in ENRICHED_FIELDS if name != "pv"]
+    ship_package(enriched.sparkSession)
     narrow = enriched.select(*ids, F.struct(*view_cols).alias("pv"), *extra)
     encode = _encoder(ENRICHED_FIELDS, "MobilePageWithSession", _ENRICHED_NESTED, list(ids))
     return narrow.mapInArrow(encode, _id_schema(narrow, ids))
@@ -132,6 +135,7 @@ def trace_wire_columns(steps: DataFrame) -> list:
 
 def encode_trace_rows(steps: DataFrame, ids: Sequence[str] = ("src_partition", "src_offset")) -> DataFrame:
     """Path steps (flat attribution columns) as path-step payloads."""
+    ship_package(steps.sparkSession)
     narrow = steps.select(*ids, *trace_wire_columns(steps))
     encode = _encoder(TRACE_WIRE_FIELDS, "MobilePageTrace", {}, list(ids))
     return narrow.mapInArrow(encode, _id_schema(narrow, ids))
@@ -143,6 +147,7 @@ def encode_enriched_payloads(labelled: DataFrame, ids: Sequence[str] = ("partiti
     Tag 1 is the original payload, byte for byte (extension fields kept).
     """
     extra = [name for _, name, _ in ENRICHED_FIELDS if name != "pv"]
+    ship_package(labelled.sparkSession)
     narrow = labelled.select(*ids, "value", *extra)
 
     def encode(batches):

@@ -32,3 +32,16 @@ def read_view_payloads(spark: SparkSession, path: str) -> DataFrame:
 def read_blocked_devices(spark: SparkSession, path: str) -> DataFrame:
     """Device blocklist: mid (matched exactly), reason, listed_at."""
     return spark.read.schema(BLOCKED_DEVICES_TYPE).parquet(path)
+
+
+def stream_location(root: str, name: str) -> tuple[str, dict]:
+    """Path and options for reading table ``name`` under ``root`` as a file stream.
+
+    A file stream watches a folder. A table stored as a folder of files is
+    watched directly; a table stored as one file is read by watching its
+    folder with a file-name filter.
+    """
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        return root, {"pathGlobFilter": os.path.basename(path)}
+    return path, {}
