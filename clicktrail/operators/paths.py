@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrail.operators.clean import MESSAGE_ID
 from clicktrail.schema import SOURCE_FROM_FIELDS
@@ -179,3 +181,107 @@ def device_run_summary(paths: DataFrame) -> DataFrame:
         F.sum("_paths").cast("bigint").alias("paths"),
     ).select("mid", "run_start_ms", "run_end_ms", "views", "visits", "traces", "paths")
 
+
+
+# Page levels ------------------------------------------------------------------
+
+_LEVEL_TYPE = T.StructType(
+    [
+        T.StructField("src_partition", T.IntegerType()),
+        T.StructField("src_offset", T.LongType()),
+        T.StructField("page_level", T.IntegerType()),
+        T.StructField("is_back", T.BooleanType()),
+        T.StructField("back_levels", T.IntegerType()),
+    ]
+)
+
+
+def _levels(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walks one path in step order with a stack of pages.
+
+    A page already on the stack below the top is a return to it: the stack is
+    cut back to it and the step is a back-navigation. The page on top again
+    is a reload (same level). Any other page is pushed one level deeper.
+    """
+    pdf = pdf.sort_values("path_no")
+    stack: list = []
+    level, back, popped = [], [], []
+    for page in zip(pdf["page_id"], pdf["page_type"], pdf["page_param"]):
+        key = tuple(None if isinstance(v, float) and v != v else v for v in page)
+        if stack and stack[-1] == key:
+            level.append(len(stack) - 1)
+            back.append(False)
+            popped.append(0)
+        elif key in stack:
+            at = len(stack) - 1 - stack[::-1].index(key)
+            popped.append(len(stack) - 1 - at)
+            del stack[at + 1 :]
+            level.append(at)
+            back.append(True)
+        else:
+            stack.append(key)
+            level.append(len(stack) - 1)
+            back.append(False)
+            popped.append(0)
+    return pd.DataFrame(
+        {
+            "src_partition": pdf["src_partition"].to_numpy(),
+            "src_offset": pdf["src_offset"].to_numpy(),
+            "page_level": level,
+            "is_back": back,
+            "back_levels": popped,
+        }
+    )
+
+
+def path_levels(paths: DataFrame) -> DataFrame:
+    """Each path step with its page level and whether it navigates back.
+
+    Runs the stack walk per path with ``applyInPandas``; a path lies inside
+    one trace, so a group holds at most ``cap`` steps.
+    """
+    from clicktrail.deploy import ship_package
+
+    ship_package(paths.sparkSession)
+    keys = ["mid", "run_start_ms", "trace_no", "path_id"]
+    narrow = paths.select(*keys, "path_no", "src_partition", "src_offset", "page_id", "page_type", "page_param")
+    levels = narrow.groupBy(*keys).applyInPandas(_levels, _LEVEL_TYPE)
+    return paths.select("src_partition", "src_offset", *keys, "path_no").join(
+        levels, ["src_partition", "src_offset"]
+    )
+
+
+# Source dimensions ----------------------------------------------------------------
+
+
+def trace_source_dims(paths: DataFrame) -> DataFrame:
+    """Each path step with source dimensions from the attribution in force.
+
+    The client sends ``source_from`` mostly on a visit's first view, so the
+    attribution in force for a step is the latest non-NULL one of its path up
+    to it. The dimensions read it from broad to narrow: the channel
+    (``channel_name``, else ``channel_id``), the kind of origin
+    (``origin_type``) and its sub-kind (``sub_type``); the activity is the
+    attribution ``tag``. A path holds at most ``cap`` steps, so the window is
+    bounded.
+    """
+    w = (
+        Window.partitionBy("mid", "run_start_ms", "trace_no", "path_id")
+        .orderBy("path_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    src = F.last(F.col("source_from"), ignorenulls=True).over(w)
+    with_src = paths.withColumn("_src", src)
+    return with_src.select(
+        "src_partition",
+        "src_offset",
+        "mid",
+        "run_start_ms",
+        "trace_no",
+        "path_id",
+        "path_no",
+        F.coalesce(F.col("_src.channel_name"), F.col("_src.channel_id")).alias("dim_fst_source"),
+        F.col("_src.origin_type").alias("dim_sec_source"),
+        F.col("_src.sub_type").alias("dim_thr_source"),
+        F.col("_src.tag").alias("activity_name"),
+    )

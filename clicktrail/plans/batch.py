@@ -220,6 +220,16 @@ def goods_path_origin(spark: SparkSession, root: str) -> DataFrame:
     return paths.goods_path_origin(enriched_paths(spark, root, ["goods_id", "page_origin"]))
 
 
+def path_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Each path step with its page level and back-navigation flag."""
+    return paths.path_levels(enriched_paths(spark, root))
+
+
+def trace_source_dims(spark: SparkSession, root: str) -> DataFrame:
+    """Each path step with source dimensions and activity from the attribution in force."""
+    return paths.trace_source_dims(enriched_paths(spark, root, ["source_from"]))
+
+
 # Visit reports ----------------------------------------------------------------
 
 

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import payloads, sessions
+from clicktrail.functions.time import capped_event_ms
+from clicktrail.operators import arrival, clean, payloads, sessions
 from clicktrail.operators.clean import MESSAGE_ID
 from clicktrail.plans import batch
 from clicktrail.schema import VIEW_COLUMNS
@@ -115,3 +116,21 @@ def trace_backfill(spark: SparkSession, root: str) -> DataFrame:
 def encode_trace_rows(spark: SparkSession, root: str) -> DataFrame:
     """Path steps as path-step payloads."""
     return payloads.encode_trace_rows(batch.trace_steps(spark, root), MESSAGE_ID)
+
+
+def eligible_payload_views(spark: SparkSession, root: str) -> DataFrame:
+    """Every eligible decodable message (repeated values included) with its event time."""
+    decoded = payloads.decode_views(view_payloads(spark, root))
+    narrow = decoded.select("partition", "offset", "timestamp", "app_name", "mid", "page_start_time")
+    kept = clean.eligible(narrow, batch.blocked_devices(spark, root))
+    return kept.withColumn("event_ms", capped_event_ms("page_start_time", "timestamp"))
+
+
+def late_view_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Views that arrive after their 5 s window has closed, with watermark and lag."""
+    return arrival.late_view_audit(eligible_payload_views(spark, root))
+
+
+def arrival_disorder(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, how many views arrive behind a later-stamped view, and by how much."""
+    return arrival.arrival_disorder(eligible_payload_views(spark, root))
