@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +62,25 @@ def sequenced_views(
         "session_key", F.coalesce(F.col("session_id"), F.lit(""))
     )
     blocked_rows = assign_blocks(kept, "mid", "event_ms", policy)
-    return drop_copies(blocked_rows, "mid", ["event_ms", *ids])
+    return materialize(drop_copies(blocked_rows, "mid", ["event_ms", *ids]))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Keeps ``rows`` (memory, spilling to disk) for the several reads of the ordered scans.
+
+    The scans read their input more than once (the rows themselves and
+    per-block summaries of them); without this, each read would scan,
+    filter and shuffle the source again. The cached rows keep their (device,
+    block) hash partitioning, so the visit and device windows run without a
+    further shuffle. Blocks lost with an executor are recomputed from the
+    lineage.
+
+    The summaries are joined back on keys that include the partitioning
+    keys; allowing a join to reuse a partitioning on a subset of its keys
+    lets Spark shuffle only the small summary side.
+    """
+    rows.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def with_visits(
