@@ -13,11 +13,20 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 def data_dir(sf: str = "sf0.01") -> str:
+    """Folder of one table set: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``.
+
+    ``odd`` is a small copy with NULLs, repeated rows and repeated keys; it
+    lies next to the scale-factor folders.
+    """
     root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, sf)
+    path = os.path.join(root, sf)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(os.path.normpath(root)), sf)
+    return path
 
 
 @pytest.fixture(scope="session")
