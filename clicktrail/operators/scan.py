@@ -60,17 +60,15 @@ def assign_blocks(
 ) -> DataFrame:
     """Adds the block column and hash-partitions the rows by (device, block).
 
-    The per-device count is a map-side combined aggregate; the split list it
-    yields has fewer than ``policy.max_split_keys`` rows by construction, since
-    each listed key holds more than ``total / max_split_keys`` rows.
+    The per-device count is a map-side combined aggregate; only its total
+    comes back to the driver. The split list it yields has fewer than
+    ``policy.max_split_keys`` rows by construction, since each listed key
+    holds more than ``total / max_split_keys`` rows, so it is broadcast.
     """
     counts = rows.groupBy(device).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    threshold = F.greatest(
-        F.lit(policy.min_split_rows).cast("double"),
-        total.cast("double") / F.lit(float(policy.max_split_keys)),
-    )
-    split = counts.filter(F.col("_rows") > threshold).select(
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    threshold = max(policy.min_split_rows, total / policy.max_split_keys)
+    split = counts.filter(F.col("_rows") > F.lit(threshold)).select(
         F.col(device).alias("_split_key"), F.lit(True).alias("_split")
     )
     block = F.when(

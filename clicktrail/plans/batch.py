@@ -92,7 +92,8 @@ def visits(
 ) -> DataFrame:
     """Eligible views labelled with visit, landing flag and referrer.
 
-    ``columns`` are extra record columns to carry along.
+    ``columns`` are extra record columns to carry along through the scan; see
+    ``with_record_columns`` for wide ones.
     """
     cols = list(dict.fromkeys([*sessions.REFERRER_FIELDS, *columns]))
     rows = sessions.sequenced_views(
@@ -101,9 +102,24 @@ def visits(
     return sessions.with_visits(rows, gap_ms)
 
 
+def with_record_columns(spark: SparkSession, root: str, labelled: DataFrame, columns) -> DataFrame:
+    """Attaches record columns to labelled views by message id.
+
+    The ordered scans shuffle and sort their rows several times; wide
+    columns (the whole record, long page parameters, attribution) are better
+    left out of them and joined once at the end: one shuffle of the wide
+    rows by message id, which also removes repeated copies of a message.
+    """
+    extra = [c for c in columns if c not in labelled.columns]
+    if not extra:
+        return labelled
+    wide = unique_messages(page_views(spark, root).select(*MESSAGE_ID, *extra))
+    return labelled.join(wide, list(MESSAGE_ID))
+
+
 def enrich_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every eligible landed view, untouched, plus its referrer and landing flag."""
-    enriched = visits(spark, root, VIEW_COLUMNS)
+    enriched = with_record_columns(spark, root, visits(spark, root), VIEW_COLUMNS)
     return enriched.select(
         *MESSAGE_ID,
         *VIEW_COLUMNS,
@@ -190,7 +206,7 @@ def enriched_paths(
 
 def trace_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each enriched view projected to a path step before numbering."""
-    return paths.trace_rows(visits(spark, root, paths.STEP_COLUMNS))
+    return paths.trace_rows(with_record_columns(spark, root, visits(spark, root), paths.STEP_COLUMNS))
 
 
 def path_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +218,7 @@ def path_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_steps(spark: SparkSession, root: str) -> DataFrame:
     """Numbered path steps, one per eligible view: the path-step table."""
-    return paths.path_steps(enriched_paths(spark, root, paths.STEP_COLUMNS))
+    return paths.path_steps(with_record_columns(spark, root, enriched_paths(spark, root), paths.STEP_COLUMNS))
 
 
 def path_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +243,7 @@ def path_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_source_dims(spark: SparkSession, root: str) -> DataFrame:
     """Each path step with source dimensions and activity from the attribution in force."""
-    return paths.trace_source_dims(enriched_paths(spark, root, ["source_from"]))
+    return paths.trace_source_dims(with_record_columns(spark, root, enriched_paths(spark, root), ["source_from"]))
 
 
 # Visit reports ----------------------------------------------------------------

@@ -70,8 +70,9 @@ def labelled_payload_views(
 
 def enrich_payload_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Replay of the live enrichment over a stored payload table, as enriched payloads."""
-    labelled = labelled_payload_views(spark, root, ["value"])
-    return payloads.encode_enriched_payloads(labelled, PAYLOAD_ID)
+    labelled = labelled_payload_views(spark, root)
+    raw = view_payloads(spark, root).select(*PAYLOAD_ID, "value")
+    return payloads.encode_enriched_payloads(labelled.join(raw, list(PAYLOAD_ID)), PAYLOAD_ID)
 
 
 def run_enrich_payload_backfill(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -93,7 +94,8 @@ def enrich_payload_backfill_table(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_enriched_views(spark: SparkSession, root: str) -> DataFrame:
     """Enriched landed views as enriched-record payloads."""
-    return payloads.encode_enriched_views(batch.visits(spark, root, VIEW_COLUMNS))
+    labelled = batch.visits(spark, root)
+    return payloads.encode_enriched_views(batch.with_record_columns(spark, root, labelled, VIEW_COLUMNS))
 
 
 def trace_steps(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from clicktrail.functions import wire
 from clicktrail.operators import payloads
 from clicktrail.plans import batch, payload_jobs
 from clicktrail.schema import VIEW_COLUMNS
+from compare import spark_rows
 from conftest import data_dir
 
 # Hand-made payloads; the truncated and bad-text ones are corrupted on purpose.
@@ -55,8 +56,7 @@ def test_enriched_views_round_trip(spark):
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), *VIEW_COLUMNS
     )
     original = enriched.select("src_partition", "src_offset", *VIEW_COLUMNS)
-    assert decoded.exceptAll(original).count() == 0
-    assert original.exceptAll(decoded).count() == 0
+    assert spark_rows(decoded) == spark_rows(original)
 
 
 def test_quarantine_and_decoded_cover_every_message(spark):
