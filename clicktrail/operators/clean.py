@@ -77,14 +77,25 @@ def has_device() -> Column:
     return F.coalesce(F.col("mid") != F.lit(""), F.lit(False))
 
 
+def app_filter(app: str = DEFAULT_APP) -> Column:
+    """Filter form of ``app_matches``: a NULL name drops the row anyway, and the
+    plain comparison is pushed into the Parquet scan."""
+    return F.col("app_name") == F.lit(app)
+
+
+def device_filter() -> Column:
+    """Filter form of ``has_device``, pushed into the Parquet scan."""
+    return F.col("mid").isNotNull() & (F.col("mid") != F.lit(""))
+
+
 def filter_app(views: DataFrame, app: str = DEFAULT_APP) -> DataFrame:
     """Views of one app, by exact name."""
-    return views.filter(app_matches(app))
+    return views.filter(app_filter(app))
 
 
 def drop_missing_device(views: DataFrame) -> DataFrame:
     """Drops views with a NULL or empty device id."""
-    return views.filter(has_device())
+    return views.filter(device_filter())
 
 
 def _fits_broadcast(small: DataFrame, max_rows: int) -> bool:
@@ -121,7 +132,7 @@ def eligible(
     The app and device filters are plain predicates that Catalyst pushes into
     the Parquet scan; the blocklist is an anti-join.
     """
-    return drop_blocked_devices(views.filter(app_matches(app) & has_device()), blocked)
+    return drop_blocked_devices(views.filter(app_filter(app) & device_filter()), blocked)
 
 
 def eligible_views(
