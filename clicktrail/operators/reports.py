@@ -92,13 +92,14 @@ def visit_duration_quantiles(summary: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def top_devices(rows: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` devices with the most rows; ties go to the smaller device id.
+def top_devices(rows: DataFrame, k: int = 20, ids: Sequence[str] = MESSAGE_ID) -> DataFrame:
+    """The ``k`` devices with the most messages; ties go to the smaller device id.
 
-    Counting is a partial aggregate; the top ``k`` is taken per partition and
-    merged (no global sort of all devices).
+    Messages are counted by distinct id (copies count once) in one exchange on
+    the device; the top ``k`` is taken per partition and merged (no global
+    sort of all devices).
     """
-    counts = rows.groupBy("mid").agg(F.count(F.lit(1)).alias("views"))
+    counts = rows.groupBy("mid").agg(F.count_distinct(F.struct(*ids)).alias("views"))
     top = counts.orderBy(F.col("views").desc(), F.col("mid").asc()).limit(k)
     w = Window.orderBy(F.col("views").desc(), F.col("mid").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "mid", "views")
@@ -136,14 +137,15 @@ def blocked_device_activity(
 def duplicate_deliveries(views: DataFrame, record_cols: Sequence[str] = VIEW_COLUMNS) -> DataFrame:
     """Groups of two or more distinct messages whose records are equal, NULL equal to NULL.
 
-    The first aggregate folds copies of one message (same id) together, the
-    second groups messages by record; both combine map-side.
+    Copies of one message (same id) are folded by counting distinct ids.
+    Spark plans a single distinct aggregate with one exchange on the record
+    columns, after a map-side aggregate on (record, id), so the wide rows
+    are shuffled once.
     """
     rec = list(record_cols)
-    per_message = views.groupBy(*rec, *MESSAGE_ID).agg(F.min("ingest_time").alias("_t"))
-    first = F.struct("_t", *MESSAGE_ID)
-    groups = per_message.groupBy(*rec).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(first).alias("_first")
+    first = F.struct("ingest_time", *MESSAGE_ID)
+    groups = views.groupBy(*rec).agg(
+        F.count_distinct(F.struct(*MESSAGE_ID)).alias("copies"), F.min(first).alias("_first")
     )
     return groups.filter(F.col("copies") >= 2).select(
         F.col("_first.src_partition").alias("first_partition"),

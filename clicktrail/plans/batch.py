@@ -282,17 +282,24 @@ def approx_visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame
 # Device reports ---------------------------------------------------------------
 
 
-def _eligible_narrow(spark: SparkSession, root: str, columns=()) -> DataFrame:
+def _eligible_narrow(spark: SparkSession, root: str, columns=(), unique: bool = True) -> DataFrame:
+    """Eligible messages with ``event_ms``; ``unique=False`` keeps repeated copies
+    for jobs that copies cannot change (distinct counts, per-id counts)."""
     views = page_views(spark, root).select(
         *MESSAGE_ID, "app_name", "mid", "page_start_time", "ingest_time", *columns
     )
-    kept = unique_messages(clean.eligible(views, blocked_devices(spark, root)))
+    kept = clean.eligible(views, blocked_devices(spark, root))
+    if unique:
+        kept = unique_messages(kept)
     return clean.with_event_time(kept)
 
 
 def approx_daily_devices(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct devices per UTC day among eligible views."""
-    rows = _eligible_narrow(spark, root).withColumn("day", utc_day("event_ms"))
+    """Approximate distinct devices per UTC day among eligible views.
+
+    Copies of a message carry the same device and day, so they are not removed first.
+    """
+    rows = _eligible_narrow(spark, root, unique=False).withColumn("day", utc_day("event_ms"))
     return rows.groupBy("day").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("devices")
     )
@@ -300,7 +307,7 @@ def approx_daily_devices(spark: SparkSession, root: str, rsd: float = 0.01) -> D
 
 def approx_page_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct devices reaching each page type."""
-    rows = _eligible_narrow(spark, root, ["page_type"])
+    rows = _eligible_narrow(spark, root, ["page_type"], unique=False)
     return rows.groupBy(F.coalesce(F.col("page_type"), F.lit("")).alias("page_type")).agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("devices")
     )
@@ -308,7 +315,7 @@ def approx_page_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> Data
 
 def top_devices(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` devices with the most eligible views."""
-    return reports.top_devices(_eligible_narrow(spark, root), k)
+    return reports.top_devices(_eligible_narrow(spark, root, unique=False), k)
 
 
 def blocked_device_activity(spark: SparkSession, root: str) -> DataFrame:
