@@ -7,8 +7,8 @@ referrer page (``refer_page_id = 0``); ``path_id`` counts paths from 0 and
 ``path_no`` is the 0-based step within the path. Referrers are per session but
 paths per device, so one path can cross sessions.
 
-A trace holds at most ``cap`` views, so the path window partitioned by
-(device, run, trace) is bounded whatever the device's share of the feed.
+Paths are numbered with the same ordered scan as visits and device runs,
+keyed by (device, run, trace), so it reuses the rows' partitioning.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators.clean import MESSAGE_ID
+from clicktrail.operators.scan import ordered_scan
 from clicktrail.schema import SOURCE_FROM_FIELDS
 
 # Path state is restarted after this many steps.
@@ -55,21 +56,31 @@ def with_traces(runs: DataFrame, cap: int = TRACE_CAP) -> DataFrame:
 
 
 def with_paths(traced: DataFrame, ids: Sequence[str] = MESSAGE_ID) -> DataFrame:
-    """Adds ``path_id`` and ``path_no`` within each trace."""
-    w = (
-        Window.partitionBy("mid", "run_start_ms", "trace_no")
-        .orderBy("trace_pos")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Adds ``path_id`` and ``path_no`` within each trace.
+
+    Runs the ordered scan keyed by (device, run, trace): its windows reuse the
+    (device, block) partitioning of the rows, so numbering paths moves only
+    the per-block summaries, not the views.
+    """
+
+    def path_start(cur, prev, has_prev):
+        return ~has_prev | (cur("refer_page_id") == F.lit(0))
+
+    scanned = ordered_scan(
+        traced,
+        keys=["mid", "run_start_ms", "trace_no"],
+        order=["event_ms", *ids],
+        start_rule=path_start,
+        current=["refer_page_id"],
+        prefix="_p_",
     )
-    start = (F.col("trace_pos") == 0) | (F.col("refer_page_id") == 0)
-    return traced.withColumns(
+    out = scanned.withColumns(
         {
-            "path_id": (F.sum(F.when(start, 1).otherwise(0)).over(w) - 1).cast("bigint"),
-            "path_no": (
-                F.col("trace_pos") - F.max(F.when(start, F.col("trace_pos"))).over(w)
-            ).cast("bigint"),
+            "path_id": F.col("_p_seg_no").cast("bigint"),
+            "path_no": (F.col("_p_pos") - F.col("_p_seg_start_pos")).cast("bigint"),
         }
     )
+    return out.drop(*[c for c in out.columns if c.startswith("_p_")])
 
 
 def source_from_columns(col: str = "source_from") -> list:
