@@ -22,11 +22,6 @@ def capped_event_ms(start_time: Column | str, arrival: Column | str) -> Column:
     return F.least(F.coalesce(start, F.lit(0).cast("bigint")), epoch_ms(arrival))
 
 
-def ms_to_timestamp(ms: Column | str) -> Column:
-    """Timestamp of an epoch-millisecond column."""
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
-
-
 def utc_day(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond column, whatever the session time zone.
 

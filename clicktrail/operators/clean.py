@@ -98,9 +98,12 @@ def drop_missing_device(views: DataFrame) -> DataFrame:
     return views.filter(device_filter())
 
 
-def _fits_broadcast(small: DataFrame, max_rows: int) -> bool:
-    """Counts at most ``max_rows + 1`` rows of ``small`` to decide on a broadcast."""
-    return small.limit(max_rows + 1).count() <= max_rows
+def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast when a count of at most ``max_rows + 1``
+    rows proves it short; otherwise left to a shuffled join."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
 
 
 def _blocked_ids(blocked: DataFrame) -> DataFrame:
@@ -117,9 +120,7 @@ def drop_blocked_devices(
     The blocklist is a curated, short table: it is broadcast after a row count
     proves it short, and otherwise joined with a shuffle.
     """
-    ids = _blocked_ids(blocked)
-    if _fits_broadcast(ids, max_broadcast_rows):
-        ids = F.broadcast(ids)
+    ids = checked_broadcast(_blocked_ids(blocked), max_broadcast_rows)
     key = F.coalesce(F.col("mid"), F.lit(""))
     return views.join(ids, key == F.col("_blocked_mid"), "left_anti")
 
@@ -170,9 +171,7 @@ def rejected_views(
     Rules in order: 'app', 'no_device', 'blocked'. Together with
     ``eligible_views`` this splits the messages in two.
     """
-    ids = _blocked_ids(blocked).withColumn("_listed", F.lit(True))
-    if _fits_broadcast(ids, max_broadcast_rows):
-        ids = F.broadcast(ids)
+    ids = checked_broadcast(_blocked_ids(blocked).withColumn("_listed", F.lit(True)), max_broadcast_rows)
     narrow = unique_messages(views.select(*MESSAGE_ID, "mid", "app_name"))
     flagged = narrow.join(ids, F.col("mid") == F.col("_blocked_mid"), "left")
     reason = (

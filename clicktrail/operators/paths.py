@@ -125,14 +125,6 @@ def path_steps(paths: DataFrame, ids: Sequence[str] = MESSAGE_ID) -> DataFrame:
     return paths.select(*step_columns(ids, numbered=True))
 
 
-def source_from_json(col: str = "source_from"):
-    """The attribution record as a JSON object of its non-NULL fields; NULL stays NULL.
-
-    ``to_json`` leaves NULL fields out of the object, which is the wire rule.
-    """
-    return F.to_json(F.col(col))
-
-
 def path_summary(paths: DataFrame) -> DataFrame:
     """One row per path: steps, first and last event time and page type."""
     first = F.struct("trace_pos", "event_ms", F.coalesce(F.col("page_type"), F.lit("")).alias("pt"))

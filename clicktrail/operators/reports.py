@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import utc_day
-from clicktrail.operators.clean import MESSAGE_ID, unique_messages
+from clicktrail.operators.clean import (
+    BROADCAST_BLOCKLIST_ROWS,
+    MESSAGE_ID,
+    checked_broadcast,
+    unique_messages,
+)
 from clicktrail.schema import VIEW_COLUMNS
 
-# A blocklist is broadcast only when it has at most this many entries.
-BROADCAST_BLOCKLIST_ROWS = 100_000
 
 
 def _text(col: str):
@@ -105,18 +108,12 @@ def top_devices(rows: DataFrame, k: int = 20, ids: Sequence[str] = MESSAGE_ID) -
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "mid", "views")
 
 
-def _checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
 def blocked_device_activity(
     views: DataFrame, blocked: DataFrame, max_broadcast_rows: int = BROADCAST_BLOCKLIST_ROWS
 ) -> DataFrame:
     """Per blocklist entry: matching messages (any app) and their first and last arrival."""
     listed = blocked.select("mid", "reason")
-    ids = _checked_broadcast(listed.select(F.col("mid").alias("_listed")).distinct(), max_broadcast_rows)
+    ids = checked_broadcast(listed.select(F.col("mid").alias("_listed")).distinct(), max_broadcast_rows)
     hits = views.select(*MESSAGE_ID, "mid", "ingest_time").join(
         ids, F.col("mid") == F.col("_listed"), "left_semi"
     )

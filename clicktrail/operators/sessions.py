@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.clean import DEFAULT_APP, MESSAGE_ID, eligible
-from clicktrail.operators.scan import BLOCK, SplitPolicy, assign_blocks, drop_copies, ordered_scan
+from clicktrail.operators.scan import SplitPolicy, assign_blocks, drop_copies, ordered_scan
 from clicktrail.functions.time import capped_event_ms
 
 # Idle time after which a session or device is forgotten.
@@ -156,7 +156,3 @@ def segment_ends(labelled: DataFrame, keys: Sequence[str], start: str, prefix: s
         F.max("event_ms").alias(f"{prefix}_end_ms"),
         F.max("page_start_time").alias("max_page_start_time"),
     ).withColumnRenamed(start, f"{prefix}_start_ms")
-
-
-def drop_block(df: DataFrame) -> DataFrame:
-    return df.drop(BLOCK)

@@ -332,18 +332,13 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 # Ordering -------------------------------------------------------------------
 
 
-def _eligible_rows(spark: SparkSession, root: str, columns=()) -> DataFrame:
-    """Eligible messages with ``event_ms``, keeping only the named extra columns."""
-    return _eligible_narrow(spark, root, columns)
-
-
 def reorder_views(spark: SparkSession, root: str, size_ms: int = ordering.WINDOW_MS) -> DataFrame:
     """Each eligible view's (device, window) and its position there in event order."""
-    return ordering.reorder_views(_eligible_rows(spark, root), size_ms).select(
+    return ordering.reorder_views(_eligible_narrow(spark, root), size_ms).select(
         *MESSAGE_ID, "mid", "window_start_ms", "release_pos"
     )
 
 
 def latest_view(spark: SparkSession, root: str, size_ms: int = ordering.WINDOW_MS) -> DataFrame:
     """The last view of each device in each tumbling window."""
-    return ordering.latest_view(_eligible_rows(spark, root, ["page_id", "page_type"]), size_ms)
+    return ordering.latest_view(_eligible_narrow(spark, root, ["page_id", "page_type"]), size_ms)
