@@ -6,27 +6,27 @@ far into its key and segment is it? A window ``partitionBy(key)`` answers that,
 but sends every row of a key to one task; one device can hold a tenth or more
 of the feed, which at cluster scale is more than a task can hold.
 
-The scan here splits each key's sequence into *blocks* of consecutive event
-time and works in two levels:
+The scan here splits each heavy key's sequence into *blocks*, contiguous
+ranges of the order, and works in two levels:
 
 1. Inside each block (window partitioned by key and block), compute what the
    block can know alone: its row numbers, each row's in-block predecessor, and
    running counts of segment starts after its first row.
 2. One summary row per block (first and last row, counts) is scanned per key
-   in block order. This table has one row per block, so even a hot key has at
-   most ``time span / block width`` rows here. It gives each block its true
-   predecessor row, whether its first row opens a segment, and the counts
-   carried in from earlier blocks.
-
-The summaries are joined back on (key, block). Only keys with many rows are
-split: small keys keep a single block, so their rows never leave one window
-partition. Which keys are split is decided from a per-key row count, and the
-threshold rises with the total so that at most ``max_split_keys`` keys qualify;
-that bound is what makes broadcasting the list of split keys safe.
-
-All rows are first hash-partitioned by (device, block) once; every window and
-join of the session, device and path scans groups by supersets of those
-columns, so none of them shuffles the full table again.
+   in block order. It gives each block its true predecessor row, whether its
+   first row opens a segment, and the counts carried in from earlier blocks.
+
+The summaries are joined back on (key, block). Only keys with more than
+``min_split_rows`` rows are split: their rows are cut by event-time buckets,
+and a bucket that still holds more than ``block_rows`` rows (a burst, or many
+views sharing one timestamp, such as views with no client time) is cut
+further at sampled points of the full order (event time, message id). No
+block of a split key and no unsplit key exceeds about ``block_rows`` or
+``min_split_rows`` rows, and the split list and cut table grow with
+``total / block_rows``, which keeps them small enough to broadcast.
+
+All rows are first hash-partitioned by (device, block) once; the windows of
+the session, device and path scans group by supersets of those columns.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.operators.clean import checked_broadcast
+
 BLOCK = "_block"
 
 
@@ -44,42 +46,98 @@ BLOCK = "_block"
 class SplitPolicy:
     """When and how finely to split a key's ordered sequence.
 
-    ``block_ms``: event-time width of one block of a split key.
     ``min_split_rows``: keys with at most this many rows are never split.
-    ``max_split_keys``: at most this many keys are split; the row threshold
-    grows with the input to keep that bound.
+    ``block_ms``: event-time width of the buckets of a split key.
+    ``block_rows``: a bucket holding more rows is cut at sampled points of
+    the order into pieces of about this many rows.
+    ``oversample``: sampled rows per cut point.
+    ``max_broadcast_rows``: the split list and cut table are broadcast when
+    they have at most this many rows, otherwise joined with a shuffle.
     """
 
+    min_split_rows: int = 2_000_000
     block_ms: int = 60_000
-    min_split_rows: int = 200_000
-    max_split_keys: int = 100_000
+    block_rows: int = 2_000_000
+    oversample: int = 20
+    max_broadcast_rows: int = 1_000_000
+
+
+# Sub-blocks per event-time bucket; the block id is bucket * SUB + piece.
+_SUB = 1 << 16
+
+
+def _unit_hash(ids: Sequence[str]) -> Column:
+    """A deterministic number in [0, 1) per message, for sampling."""
+    return F.pmod(F.xxhash64(*ids), F.lit(1 << 31)).cast("double") / F.lit(float(1 << 31))
 
 
 def assign_blocks(
-    rows: DataFrame, device: str, ms: str, policy: SplitPolicy = SplitPolicy()
+    rows: DataFrame, device: str, order: Sequence[str], policy: SplitPolicy = SplitPolicy()
 ) -> DataFrame:
     """Adds the block column and hash-partitions the rows by (device, block).
 
-    The per-device count is a map-side combined aggregate; only its total
-    comes back to the driver. The split list it yields has fewer than
-    ``policy.max_split_keys`` rows by construction, since each listed key
-    holds more than ``total / max_split_keys`` rows, so it is broadcast.
+    ``order`` is the strict total order within a device, event time first.
+    Copies of a message have equal order values and so share a block.
     """
+    order = list(order)
+    ms, ids = order[0], order[1:]
+    key = F.struct(*[F.col(c) for c in order])
     counts = rows.groupBy(device).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(policy.min_split_rows, total / policy.max_split_keys)
-    split = counts.filter(F.col("_rows") > F.lit(threshold)).select(
+    split = counts.filter(F.col("_rows") > F.lit(policy.min_split_rows)).select(
         F.col(device).alias("_split_key"), F.lit(True).alias("_split")
     )
-    block = F.when(
-        F.col("_split"), F.floor(F.col(ms) / F.lit(policy.block_ms))
-    ).otherwise(F.lit(0)).cast("bigint")
+    split = checked_broadcast(split, policy.max_broadcast_rows)
+    bucket = F.when(F.col("_split"), F.floor(F.col(ms) / F.lit(policy.block_ms))).otherwise(F.lit(0))
     tagged = (
-        rows.join(F.broadcast(split), F.col(device) == F.col("_split_key"), "left")
-        .withColumn(BLOCK, block)
-        .drop("_split_key", "_split")
+        rows.join(split, F.col(device) == F.col("_split_key"), "left")
+        .withColumn("_bucket", bucket.cast("bigint"))
+        .drop("_split_key")
+    )
+
+    # Buckets of split keys that are still too heavy, cut at sampled points.
+    heavy = (
+        tagged.filter(F.col("_split"))
+        .groupBy(device, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > F.lit(policy.block_rows))
+        .select(
+            F.col(device).alias("_hk"),
+            F.col("_bucket").alias("_hb"),
+            F.least(F.ceil(F.col("_n") / F.lit(policy.block_rows)), F.lit(_SUB - 1)).cast("int").alias("_parts"),
+            "_n",
+        )
+        .withColumn("_p", F.least(F.lit(1.0), F.col("_parts") * F.lit(policy.oversample) / F.col("_n")))
+    )
+    heavy = checked_broadcast(heavy, policy.max_broadcast_rows)
+    on = (F.col(device) == F.col("_hk")) & (F.col("_bucket") == F.col("_hb"))
+    sample = (
+        tagged.filter(F.col("_split"))
+        .join(heavy, on)
+        .filter(_unit_hash(ids) < F.col("_p"))
+        .groupBy("_hk", "_hb", "_parts")
+        .agg(F.sort_array(F.collect_list(key)).alias("_s"))
+    )
+    cuts = sample.select(
+        "_hk",
+        "_hb",
+        F.when(
+            (F.size("_s") > 0) & (F.col("_parts") > 1),
+            F.transform(
+                F.sequence(F.lit(1), F.col("_parts") - 1),
+                lambda j: F.element_at(
+                    F.col("_s"), (j * F.size("_s") / F.col("_parts")).cast("int") + 1
+                ),
+            ),
+        ).alias("_cuts"),
+    )
+    cuts = checked_broadcast(cuts, policy.max_broadcast_rows)
+    piece = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= key)), F.lit(0))
+    blocked = (
+        tagged.join(cuts, on, "left")
+        .withColumn(BLOCK, (F.col("_bucket") * F.lit(_SUB) + piece).cast("bigint"))
+        .drop("_split", "_bucket", "_hk", "_hb", "_cuts")
     )
-    return tagged.repartition(device, BLOCK)
+    return blocked.repartition(device, BLOCK)
 
 
 def drop_copies(rows: DataFrame, device: str, order: Sequence[str]) -> DataFrame:

@@ -61,7 +61,7 @@ def sequenced_views(
     kept = kept.withColumn("event_ms", capped_event_ms("page_start_time", arrival)).withColumn(
         "session_key", F.coalesce(F.col("session_id"), F.lit(""))
     )
-    blocked_rows = assign_blocks(kept, "mid", "event_ms", policy)
+    blocked_rows = assign_blocks(kept, "mid", ["event_ms", *ids], policy)
     return materialize(drop_copies(blocked_rows, "mid", ["event_ms", *ids]))
 
 

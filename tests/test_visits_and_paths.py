@@ -86,8 +86,12 @@ def _labelled(spark, rows, cap=paths.TRACE_CAP, policy=SplitPolicy()):
 
 @pytest.mark.parametrize(
     "policy",
-    [SplitPolicy(), SplitPolicy(block_ms=1000, min_split_rows=0, max_split_keys=10**6)],
-    ids=["whole", "split"],
+    [
+        SplitPolicy(),
+        SplitPolicy(min_split_rows=0, block_ms=1000),
+        SplitPolicy(min_split_rows=0, block_ms=3_600_000, block_rows=1),
+    ],
+    ids=["whole", "time-split", "tie-split"],
 )
 def test_hand_worked_cases(spark, policy):
     got = {
@@ -117,10 +121,10 @@ def test_repeated_delivery_counts_once(spark):
     assert _labelled(spark, rows).count() == len(CASE_ROWS)
 
 
-@pytest.mark.parametrize("block_ms", [1000, 60_000])
-def test_split_devices_match_reference(spark, block_ms):
+@pytest.mark.parametrize("block_ms,block_rows", [(1000, 1_000_000), (60_000, 3), (86_400_000, 2)])
+def test_split_devices_match_reference(spark, block_ms, block_rows):
     root = data_dir("sf0.01")
-    policy = SplitPolicy(block_ms=block_ms, min_split_rows=0, max_split_keys=10**9)
+    policy = SplitPolicy(min_split_rows=0, block_ms=block_ms, block_rows=block_rows)
     lab = batch.enriched_paths(spark, root, policy=policy)
     cols = ["src_partition", "src_offset", "mid", "run_start_ms", "trace_no", "path_id", "path_no"]
     assert spark_rows(lab.select(*cols)) == duck_rows(duck(root), batch_sql.PATH_IDS_SQL)
