@@ -37,9 +37,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.clean import checked_broadcast
+from clicktrail.operators.clean import bounded_count, checked_broadcast
 
 BLOCK = "_block"
+# True on the rows of keys whose sequence is cut into several blocks.
+SPLIT = "_split"
 
 
 @dataclass(frozen=True)
@@ -84,19 +86,24 @@ def assign_blocks(
     key = F.struct(*[F.col(c) for c in order])
     counts = rows.groupBy(device).agg(F.count(F.lit(1)).alias("_rows"))
     split = counts.filter(F.col("_rows") > F.lit(policy.min_split_rows)).select(
-        F.col(device).alias("_split_key"), F.lit(True).alias("_split")
+        F.col(device).alias("_split_key"), F.lit(True).alias(SPLIT)
     )
-    split = checked_broadcast(split, policy.max_broadcast_rows)
-    bucket = F.when(F.col("_split"), F.floor(F.col(ms) / F.lit(policy.block_ms))).otherwise(F.lit(0))
-    tagged = (
-        rows.join(split, F.col(device) == F.col("_split_key"), "left")
-        .withColumn("_bucket", bucket.cast("bigint"))
-        .drop("_split_key")
+    n_split = bounded_count(split, policy.max_broadcast_rows)
+    if n_split == 0:
+        # No key is heavy enough to split: each key is one block. The block
+        # is a constant here, so partitioning by the device alone is the
+        # same split of rows and is what the windows' keys reduce to.
+        return rows.withColumns({BLOCK: F.lit(0).cast("bigint"), SPLIT: F.lit(False)}).repartition(device)
+    split = checked_broadcast(split, policy.max_broadcast_rows, n_split)
+    tagged = rows.join(split, F.col(device) == F.col("_split_key"), "left").withColumn(
+        SPLIT, F.coalesce(F.col(SPLIT), F.lit(False))
     )
+    bucket = F.when(F.col(SPLIT), F.floor(F.col(ms) / F.lit(policy.block_ms))).otherwise(F.lit(0))
+    tagged = tagged.withColumn("_bucket", bucket.cast("bigint")).drop("_split_key")
 
     # Buckets of split keys that are still too heavy, cut at sampled points.
     heavy = (
-        tagged.filter(F.col("_split"))
+        tagged.filter(F.col(SPLIT))
         .groupBy(device, "_bucket")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > F.lit(policy.block_rows))
@@ -108,10 +115,15 @@ def assign_blocks(
         )
         .withColumn("_p", F.least(F.lit(1.0), F.col("_parts") * F.lit(policy.oversample) / F.col("_n")))
     )
-    heavy = checked_broadcast(heavy, policy.max_broadcast_rows)
+    n_heavy = bounded_count(heavy, policy.max_broadcast_rows)
+    if n_heavy == 0:
+        # Every bucket of the split keys is light enough to be one block.
+        blocked = tagged.withColumn(BLOCK, (F.col("_bucket") * F.lit(_SUB)).cast("bigint"))
+        return blocked.drop("_bucket").repartition(device, BLOCK)
+    heavy = checked_broadcast(heavy, policy.max_broadcast_rows, n_heavy)
     on = (F.col(device) == F.col("_hk")) & (F.col("_bucket") == F.col("_hb"))
     sample = (
-        tagged.filter(F.col("_split"))
+        tagged.filter(F.col(SPLIT))
         .join(heavy, on)
         .filter(_unit_hash(ids) < F.col("_p"))
         .groupBy("_hk", "_hb", "_parts")
@@ -135,7 +147,7 @@ def assign_blocks(
     blocked = (
         tagged.join(cuts, on, "left")
         .withColumn(BLOCK, (F.col("_bucket") * F.lit(_SUB) + piece).cast("bigint"))
-        .drop("_split", "_bucket", "_hk", "_hb", "_cuts")
+        .drop("_bucket", "_hk", "_hb", "_cuts")
     )
     return blocked.repartition(device, BLOCK)
 
@@ -188,20 +200,30 @@ def ordered_scan(
     w1 = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     running = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    local = rows.withColumn("_ln", F.row_number().over(w1))
-    for c in previous:
-        local = local.withColumn(f"_lp_{c}", F.lag(c).over(w1))
-    local_start = F.when(
-        F.col("_ln") > 1,
-        start_rule(F.col, lambda c: F.col(f"_lp_{c}"), F.lit(True)),
-    )
-    local = local.withColumn("_ls", local_start)
-    local = local.select(
-        "*",
-        F.sum(F.when(F.col("_ls"), 1).otherwise(0)).over(running).alias("_lc"),
-        F.max(F.when(F.col("_ls"), F.col("_ln"))).over(running).alias("_lsp"),
-        F.max(F.when(F.col("_ls"), F.col(ms))).over(running).alias("_lsm"),
-    )
+    def level_one(part: DataFrame) -> DataFrame:
+        local = part.select(
+            "*",
+            F.row_number().over(w1).alias("_ln"),
+            *[F.lag(c).over(w1).alias(f"_lp_{c}") for c in previous],
+        )
+        local_start = F.when(
+            F.col("_ln") > 1,
+            start_rule(F.col, lambda c: F.col(f"_lp_{c}"), F.lit(True)),
+        )
+        local = local.withColumn("_ls", local_start)
+        return local.select(
+            "*",
+            F.sum(F.when(F.col("_ls"), 1).otherwise(0)).over(running).alias("_lc"),
+            F.max(F.when(F.col("_ls"), F.col("_ln"))).over(running).alias("_lsp"),
+            F.max(F.when(F.col("_ls"), F.col(ms))).over(running).alias("_lsm"),
+        )
+
+    # Keys that were not split are one block: the in-block window sees the
+    # whole key and needs nothing from other blocks. Only the rows of split
+    # keys go through the summaries below, so their shuffles grow with the
+    # number of heavy keys' blocks, not with the number of keys.
+    local = level_one(rows.filter(F.col(SPLIT)))
+    whole = level_one(rows.filter(~F.col(SPLIT)))
 
     # Level 2: one summary row per (key, block), scanned in block order per key.
     first_cols = list(dict.fromkeys([ms, *current]))
@@ -215,13 +237,9 @@ def ordered_scan(
     )
     w2 = Window.partitionBy(*keys).orderBy(BLOCK)
     before = w2.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_pred", F.lag("_last").over(w2))
-    first_start = start_rule(
-        lambda c: F.col("_first")[c],
-        lambda c: F.col("_pred")[c],
-        F.col("_pred").isNotNull(),
-    )
-    summary = summary.withColumn("_fs", first_start)
+    pred = F.lag("_last").over(w2)
+    first_start = start_rule(lambda c: F.col("_first")[c], lambda c: pred[c], pred.isNotNull())
+    summary = summary.select("*", pred.alias("_pred"), first_start.alias("_fs"))
     summary = summary.select(
         "*",
         F.coalesce(
@@ -229,14 +247,14 @@ def ordered_scan(
         ).cast("bigint").alias("_starts_before"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_rows_before"),
     )
-    summary = summary.withColumn(
-        "_blast_ms", F.coalesce(F.col("_bsm"), F.when(F.col("_fs"), F.col("_first")[ms]))
-    ).withColumn(
-        "_blast_pos",
-        F.coalesce(
-            F.col("_rows_before") + F.col("_bsp") - 1,
-            F.when(F.col("_fs"), F.col("_rows_before")),
-        ),
+    summary = summary.withColumns(
+        {
+            "_blast_ms": F.coalesce(F.col("_bsm"), F.when(F.col("_fs"), F.col("_first")[ms])),
+            "_blast_pos": F.coalesce(
+                F.col("_rows_before") + F.col("_bsp") - 1,
+                F.when(F.col("_fs"), F.col("_rows_before")),
+            ),
+        }
     )
     summary = summary.select(
         *keys,
@@ -254,14 +272,25 @@ def ordered_scan(
     summary = summary.repartition(keys[0], BLOCK)
 
     joined = local.join(summary, [*keys, BLOCK], "inner")
+    key_start = start_rule(F.col, lambda c: F.lit(None), F.lit(False))
+    whole = whole.select(
+        "*",
+        F.lit(None).cast(summary.schema["_pred"].dataType).alias("_pred"),
+        F.first(key_start).over(running).alias("_fs"),
+        F.first(F.col(ms)).over(running).alias("_first_ms"),
+        F.lit(0).cast("bigint").alias("_starts_before"),
+        F.lit(0).cast("bigint").alias("_rows_before"),
+        F.lit(None).cast(summary.schema["_carry_ms"].dataType).alias("_carry_ms"),
+        F.lit(None).cast("bigint").alias("_carry_pos"),
+    )
+    joined = joined.unionByName(whole)
     first_row = F.col("_ln") == 1
-    out = joined
-    for c in previous:
-        out = out.withColumn(
-            f"{prefix}prev_{c}", F.when(first_row, F.col("_pred")[c]).otherwise(F.col(f"_lp_{c}"))
-        )
-    out = out.withColumns(
+    out = joined.withColumns(
         {
+            **{
+                f"{prefix}prev_{c}": F.when(first_row, F.col("_pred")[c]).otherwise(F.col(f"_lp_{c}"))
+                for c in previous
+            },
             f"{prefix}has_prev": ~first_row | F.col("_pred").isNotNull(),
             f"{prefix}seg_start": F.when(first_row, F.col("_fs")).otherwise(F.col("_ls")),
             f"{prefix}seg_no": (

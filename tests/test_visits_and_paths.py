@@ -121,10 +121,15 @@ def test_repeated_delivery_counts_once(spark):
     assert _labelled(spark, rows).count() == len(CASE_ROWS)
 
 
-@pytest.mark.parametrize("block_ms,block_rows", [(1000, 1_000_000), (60_000, 3), (86_400_000, 2)])
-def test_split_devices_match_reference(spark, block_ms, block_rows):
+@pytest.mark.parametrize(
+    "min_split_rows,block_ms,block_rows",
+    [(0, 1000, 1_000_000), (0, 60_000, 3), (0, 86_400_000, 2), (24, 60_000, 3)],
+)
+def test_split_devices_match_reference(spark, min_split_rows, block_ms, block_rows):
+    # With min_split_rows=24 about half of the devices are split and half are
+    # scanned whole, so both branches of the scan meet in one result.
     root = data_dir("sf0.01")
-    policy = SplitPolicy(min_split_rows=0, block_ms=block_ms, block_rows=block_rows)
+    policy = SplitPolicy(min_split_rows=min_split_rows, block_ms=block_ms, block_rows=block_rows)
     lab = batch.enriched_paths(spark, root, policy=policy)
     cols = ["src_partition", "src_offset", "mid", "run_start_ms", "trace_no", "path_id", "path_no"]
     assert spark_rows(lab.select(*cols)) == duck_rows(duck(root), batch_sql.PATH_IDS_SQL)
