@@ -332,9 +332,12 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 # Ordering -------------------------------------------------------------------
 
 
-def reorder_views(spark: SparkSession, root: str, size_ms: int = ordering.WINDOW_MS) -> DataFrame:
+def reorder_views(
+    spark: SparkSession, root: str, size_ms: int = ordering.WINDOW_MS, policy: SplitPolicy = SplitPolicy()
+) -> DataFrame:
     """Each eligible view's (device, window) and its position there in event order."""
-    return ordering.reorder_views(_eligible_narrow(spark, root), size_ms).select(
+    rows = sessions.sequenced_views(page_views(spark, root), blocked_devices(spark, root), policy=policy)
+    return ordering.reorder_views(rows, size_ms).select(
         *MESSAGE_ID, "mid", "window_start_ms", "release_pos"
     )
 

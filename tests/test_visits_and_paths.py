@@ -144,3 +144,12 @@ def test_path_levels_detect_returns(spark):
     lv = paths.path_levels(lab)
     got = sorted((r.src_offset, r.page_level, r.is_back) for r in lv.collect())
     assert got == [(1, 0, False), (2, 1, False), (3, 2, False), (4, 1, True), (5, 1, False), (6, 2, False)]
+
+
+@pytest.mark.parametrize("min_split_rows,block_ms,block_rows", [(0, 1000, 2), (24, 60_000, 3)])
+def test_split_reorder_matches_reference(spark, min_split_rows, block_ms, block_rows):
+    # Blocks far smaller than a 5 s window: positions must carry across cuts.
+    root = data_dir("sf0.01")
+    policy = SplitPolicy(min_split_rows=min_split_rows, block_ms=block_ms, block_rows=block_rows)
+    got = batch.reorder_views(spark, root, policy=policy)
+    assert spark_rows(got) == duck_rows(duck(root), batch_sql.REORDER_VIEWS_SQL)
