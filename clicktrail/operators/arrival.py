@@ -78,11 +78,13 @@ def late_view_audit(views: DataFrame, size_ms: int = WINDOW_MS, disorder_ms: int
     )
 
 
-def arrival_disorder(views: DataFrame, width_ms: int = 60_000) -> DataFrame:
+def arrival_disorder(views: DataFrame, width_ms: int = BUCKET_MS) -> DataFrame:
     """Per device: views, how many arrive behind an earlier-arriving view of the
     device with a later event time, and the largest such shortfall.
 
-    Arrival order is (timestamp, partition, offset).
+    Arrival order is (timestamp, partition, offset). Buckets are short so that
+    a busy device's views in one bucket stay few; the per-device scan over
+    buckets has one row per active bucket of the device.
     """
     b = views.withColumn("_b", _bucket("timestamp", width_ms))
     inside = b.withColumn(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from clicktrail.operators import arrival
 from clicktrail.plans import payload_jobs
 from conftest import data_dir
 
@@ -30,7 +32,9 @@ def test_late_view_audit_matches_model(spark):
     assert got == sorted(want)
 
 
-def test_arrival_disorder_matches_model(spark):
+@pytest.mark.parametrize("width_ms", [None, 1, 3_600_000])
+def test_arrival_disorder_matches_model(spark, width_ms):
+    # The bucket width only changes how the work is split, never the result.
     root = data_dir("sf0.01")
     v = _views(spark, root)
     want = []
@@ -39,5 +43,9 @@ def test_arrival_disorder_matches_model(spark):
         short = np.where(g.event_ms < prev, prev - g.event_ms, np.nan)
         has = ~np.isnan(short)
         want.append((mid, len(g), int(has.sum()), int(np.nanmax(short)) if has.any() else 0))
-    got = sorted(tuple(x) for x in payload_jobs.arrival_disorder(spark, root).collect())
+    if width_ms is None:
+        audit = payload_jobs.arrival_disorder(spark, root)
+    else:
+        audit = arrival.arrival_disorder(payload_jobs.eligible_payload_views(spark, root), width_ms)
+    got = sorted(tuple(x) for x in audit.collect())
     assert got == sorted(want)
