@@ -16,7 +16,9 @@ ranges of the order, and works in two levels:
    in block order. It gives each block its true predecessor row, whether its
    first row opens a segment, and the counts carried in from earlier blocks.
 
-The summaries are joined back on (key, block). Only keys with more than
+The summaries are joined back on (key, block). A key that is not split is
+one block, so step 1 already sees all of it: its rows skip step 2, and the
+summaries cover only the blocks of split keys. Only keys with more than
 ``min_split_rows`` rows are split: their rows are cut by event-time buckets,
 and a bucket that still holds more than ``block_rows`` rows (a burst, or many
 views sharing one timestamp, such as views with no client time) is cut
