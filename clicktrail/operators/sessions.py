@@ -17,6 +17,7 @@ block); the visit scan and the device scan both reuse that partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -80,7 +81,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     lets Spark shuffle only the small summary side.
     """
     rows.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(kept)
+    return kept
+
+
+# Row sets persisted by ``materialize``, oldest first, so a job can release its own.
+_KEPT: list[DataFrame] = []
+
+
+@contextmanager
+def releasing_kept_rows():
+    """Unpersists, on leaving the block, the row sets ``materialize`` persisted in it.
+
+    Meant for jobs that write their result: once it is written, the rows kept
+    for the ordered scans are no longer needed, and on a cluster they would
+    otherwise hold executor memory and disk for the rest of the session. A
+    DataFrame built on them still works afterwards; Spark recomputes the rows.
+    """
+    start = len(_KEPT)
+    try:
+        yield
+    finally:
+        while len(_KEPT) > start:
+            _KEPT.pop().unpersist()
 
 
 def with_visits(

@@ -83,7 +83,8 @@ def run_enrich_payload_backfill(spark: SparkSession, root: str, out: str) -> Dat
     enriched_path = os.path.join(out, "enriched_payloads")
     quarantine_path = os.path.join(out, "payload_quarantine")
     payload_quarantine(spark, root).write.mode("errorifexists").parquet(quarantine_path)
-    enrich_payload_backfill(spark, root).write.mode("errorifexists").parquet(enriched_path)
+    with sessions.releasing_kept_rows():
+        enrich_payload_backfill(spark, root).write.mode("errorifexists").parquet(enriched_path)
     return spark.read.parquet(enriched_path)
 
 
@@ -106,7 +107,8 @@ def trace_steps(spark: SparkSession, root: str) -> DataFrame:
 def run_trace_backfill(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Writes the path-step table under ``out`` and returns it."""
     path = os.path.join(out, "path_steps")
-    trace_steps(spark, root).write.mode("errorifexists").parquet(path)
+    with sessions.releasing_kept_rows():
+        trace_steps(spark, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

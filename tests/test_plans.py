@@ -44,3 +44,18 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert three == seventeen
+
+
+def test_write_jobs_release_their_kept_rows(spark, tmp_path):
+    from clicktrail.operators import sessions
+    from clicktrail.plans import payload_jobs
+
+    root = data_dir("sf0.01")
+    with sessions.releasing_kept_rows():
+        rows = sessions.sequenced_views(batch.page_views(spark, root), batch.blocked_devices(spark, root))
+        assert rows.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
+
+    written = payload_jobs.run_trace_backfill(spark, root, str(tmp_path / "run"))
+    again = payload_jobs.trace_steps(spark, root)
+    assert spark_rows(written) == spark_rows(again.select(*written.columns))
