@@ -3,13 +3,16 @@
 Steps that run Python on executors (payload codecs, the per-device stream
 state) pickle functions that refer to this package. When the package is not
 installed on the cluster's nodes, ``ship_package`` zips it once per Spark
-context into the shared folder and adds it with ``addPyFile``.
+context on the driver's own disk and hands that file to ``addPyFile``, which
+serves it to the executors; the shared folder, often a URI that only Spark can
+open, is not involved.
 """
 
 from __future__ import annotations
 
 import importlib.util
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -23,11 +26,8 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    from clicktrail.sources.workspace import run_folder
-
     pkg_dir = os.path.dirname(importlib.util.find_spec("clicktrail").origin)
-    folder = run_folder(spark, "python-package")
-    os.makedirs(folder, exist_ok=True)
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="clicktrail-package-"))
     archive = os.path.join(folder, "clicktrail.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for base, _, files in os.walk(pkg_dir):
