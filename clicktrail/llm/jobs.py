@@ -16,6 +16,7 @@ from clicktrail.llm import (
     language_model,
     line_quality,
     near_duplicates,
+    repeated_spans,
     shard_packing,
     source_mixing,
     token_store,
@@ -104,3 +105,9 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log-probability; one in seven is held out from training by the checksum of its id."""
     docs = read_table(spark, root, "documents")
     return language_model.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Every document less the passages of 100 bytes and more that stand earlier in the corpus."""
+    cut = repeated_spans.remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
