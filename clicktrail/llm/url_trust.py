@@ -7,7 +7,9 @@ Hosts without a fitting rule are judged by where they stand in the link graph.
 Two personalised PageRanks run over the host edges: trust starts at the hosts
 most of whose pages the rules allow and follows links; distrust starts at the
 hosts most of whose pages the rules block and follows links backwards, because
-a site that links to bad sites is suspect. A host with more distrust than trust is blocked.
+a site that links to bad sites is suspect. Ranks are counted in multiples of the
+average host's, so the threshold means the same in a graph of any size: a host
+is blocked when its distrust is above ``least`` and above its trust.
 
 Edges are the links found in the pages, counted per pair of hosts, and for each
 host one to and from its parent domain, through which subdomains answer for
@@ -86,7 +88,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float = 0.85) -> DataFrame:
-    """Personalised PageRank of trust along ``edges`` and of distrust against them.
+    """Personalised PageRank of trust along ``edges`` and of distrust against them, 1 being the average.
 
     ``seeds`` has one row per host with the columns ``trust`` and ``distrust``.
     Both ranks run in one pass over a table of edges for each kind. The small
@@ -118,11 +120,12 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: floa
             .agg(F.sum("rank").alias("rank"))
             .checkpoint()
         )
-    score = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
+    n_hosts = steps.select("host").union(steps.select("to")).distinct().count()
+    score = lambda kind: (F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)) * n_hosts).alias(kind)
     return ranks.groupBy("host").agg(score("trust"), score("distrust"))
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], rounds: int = 12) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], rounds: int = 12, least: float = 0.5) -> DataFrame:
     """Host, path, rule and verdict of every page of ``pages`` (page_id, url, html).
 
     ``rules`` holds (host, path, ``allow`` or ``block``).
@@ -140,7 +143,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], rounds:
         "host", (F.col("allowed") > 0.5).cast("double").alias("trust"), (F.col("blocked") > 0.5).cast("double").alias("distrust")
     )
     ranks = propagate(host_edges(parsed), seeds, rounds)
-    found = F.when(F.coalesce(F.col("distrust"), F.lit(0.0)) > F.coalesce(F.col("trust"), F.lit(0.0)), "block")
+    found = F.when(F.col("distrust") > F.greatest(F.col("trust"), F.lit(least)), "block")
     return narrow.join(ranks, "host", "left").select(
         "page_id",
         "host",
