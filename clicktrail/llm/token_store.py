@@ -22,8 +22,9 @@ come first. Rows that share an id follow each other in the order of their texts.
 
 from __future__ import annotations
 
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -88,25 +89,43 @@ class SortedInts:
             left, byte, skip = left - len(ones), byte + 64, 0
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character by which byte-level tokenizers write each byte: itself if it is visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
 class WordIds(dict):
     """The packed ids of words that follow a space.
 
     Byte-level tokenizers cut a text before every space that a word follows, so
     a text's ids are those of its words in turn, and each word is encoded once.
-    Words that begin with other white space have None: their texts are encoded
-    whole.
+    A word of Latin letters alone is one piece and goes straight to the merges;
+    a mark after it is a piece of its own. Words that begin with other white
+    space have None: their texts are encoded whole.
     """
 
     limit = 500_000
+    marks = ".,;:!?"
+    letters = _byte_letters()
 
-    def __init__(self, encode) -> None:
+    def __init__(self, encode: Callable[[str], bytes], merge: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.merge = encode, merge
+        self.mark_ids = {m: encode(m) for m in self.marks}
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= self.limit:
             self.clear()
-        found = self[word] = None if not word or word[0].isspace() else self.encode(" " + word)
+        if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
+            piece = "\u0120" + word if word.isascii() else (" " + word).encode().decode("latin-1").translate(self.letters)
+            found = self.merge(piece)
+        elif word[-1:] in self.mark_ids and word[:-1].isalpha():
+            found = self[word[:-1]] + self.mark_ids[word[-1]]
+        else:
+            found = None if not word or word[0].isspace() else self.encode(" " + word)
+        self[word] = found
         return found
 
 
@@ -121,12 +140,13 @@ def encoder(description: str) -> tuple:
 
         tokenizer = Tokenizer.from_str(description)
         width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-        by_words = tokenizer.pre_tokenizer is not None and "ByteLevel" in type(tokenizer.pre_tokenizer).__name__
+        by_words = type(tokenizer.pre_tokenizer).__name__ == "ByteLevel" and tokenizer.normalizer is None
 
-        def whole(text: str) -> bytes:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{width}").tobytes()
+        pack = lambda ids: struct.pack(f"<{len(ids)}{'H' if width == 2 else 'I'}", *ids)
+        whole = lambda text: pack(tokenizer.encode(text, add_special_tokens=False).ids)
+        merge = tokenizer.model.tokenize
 
-        ids = WordIds(whole)
+        ids = WordIds(whole, lambda piece: pack([t.id for t in merge(piece)])) if by_words else {}
 
         def encode(text: str) -> bytes:
             first, *words = text.split(" ")
@@ -157,11 +177,18 @@ def token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_ids: i
             known = [x for x in names if x is not None]
             steps = np.array(known, np.int64).view(np.uint64)
             values = {
-                "shard": shard, "block": block, "first": first, "n_ids": held, "n_docs": len(names),
-                "n_unnamed": len(names) - len(known), "width": width, "ids": b"".join(parts),
-                "ends": SortedInts.pack(np.cumsum(sizes)), "first_doc_id": known[0] if known else None,
+                "shard": shard,
+                "block": block,
+                "first": first,
+                "n_ids": held,
+                "n_docs": len(names),
+                "n_unnamed": len(names) - len(known),
+                "width": width,
+                "ids": b"".join(parts),
+                "ends": SortedInts.pack(np.cumsum(sizes)),
+                "first_doc_id": known[0] if known else None,
                 "doc_ids": SortedInts.pack(steps - steps[:1] if len(steps) else steps),
-            }
+            }
             return pa.RecordBatch.from_pylist([values], schema=BLOCK_SCHEMA)
 
         for batch in batches:
