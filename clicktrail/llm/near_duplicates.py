@@ -14,6 +14,10 @@ documents agree at a coordinate with a probability equal to their similarity.
   What is linked through it needs no further comparison. The rest of a list is
   then compared with every entry that is not yet in the same component. So a
   group of n near copies costs about n comparisons, and no pair is left out.
+* Comparing an entry with the smallest one also tells how many shingles they
+  share and, as bitmaps, which others each has. Two entries that were both
+  compared with it can share no more than these allow, so distant copies of one
+  text are ruled out without being paired.
 * A pair counts as a candidate when enough coordinates agree, and is confirmed
   on the full shingle sets.
 
@@ -33,7 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.deploy import ship_package
@@ -61,6 +65,23 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(least ^ _SALTS)
 
 
+def outline(values: np.ndarray) -> np.ndarray:
+    """Four bits of every coordinate of each signature, in four integers."""
+    bits = (values & np.uint64(15)).reshape(len(values), 4, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    return bits.sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def differing(one: str, other: str) -> Column:
+    """In how many coordinates two outlines differ: at most as many as the signatures do."""
+    count = F.lit(0)
+    for k in range(4):
+        x = F.col(one)[k].bitwiseXOR(F.col(other)[k])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        count = count + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return count
+
+
 def profiles(docs: DataFrame) -> DataFrame:
     """Per document: the size and a 128-bit hash of its shingle set, and its signature."""
 
@@ -72,15 +93,16 @@ def profiles(docs: DataFrame) -> DataFrame:
                 one.append(int(found.sum(dtype=np.uint64).view(np.int64)) if len(found) else 0)
                 two.append(int(np.bitwise_xor.reduce(mixed(found)).view(np.int64)) if len(found) else 0)
                 marks.append(signature(found) if len(found) else np.zeros(COORDINATES, np.uint64))
-            flat = np.concatenate(marks).view(np.int64) if marks else np.zeros(0, np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * COORDINATES, flat)
+            values = np.concatenate([np.zeros(0, np.uint64), *marks]).reshape(-1, COORDINATES)
+            numbers = [pa.array(c, pa.int64()) for c in (sizes, one, two)]
+            lists = [pa.array(list(rows), pa.list_(pa.int64())) for rows in (values.view(np.int64), outline(values))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), lists],
-                names=["doc_id", "size", "set_a", "set_b", "signature"],
+                [batch.column("doc_id"), *numbers, *lists],
+                names=["doc_id", "size", "set_a", "set_b", "signature", "outline"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        profile, "doc_id long, size long, set_a long, set_b long, signature array<long>"
+        profile, "doc_id long, size long, set_a long, set_b long, signature array<long>, outline array<long>"
     )
 
 
@@ -116,43 +138,90 @@ def agreeing(pairs: DataFrame, sets: DataFrame, needed: int) -> DataFrame:
     return both.filter(F.size(F.array_intersect("signature_a", "signature_b")) >= needed).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) by their full shingle sets.
+
+    ``linked``: they are similar enough; ``common``: shingles in both; ``rest``
+    and ``lacks``: bitmaps of 256 bits, in four integers, of those that only b
+    has and of those that only a has.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                good = []
-                for x, y in zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b")), strict=True):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    good.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+                linked, common, maps = [], [], np.zeros((2, len(part), 256), np.uint8)
+                both = zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b")), strict=True)
+                for i, (x, y) in enumerate(both):
+                    shared = np.intersect1d(x, y, assume_unique=True)
+                    n = len(shared)
+                    linked.append(100 * n >= percent * (len(x) + len(y) - n))
+                    common.append(n)
+                    for table, own in zip(maps, (y, x), strict=True):
+                        table[i, (np.setdiff1d(own, shared, assume_unique=True) >> np.uint64(56)).astype(np.int64)] = 1
+                bits = [pa.array(list(np.packbits(m, axis=1).view(np.int64)), pa.list_(pa.int64())) for m in maps]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(linked, pa.bool_()), pa.array(common, pa.int64()), *bits],
+                    names=["a", "b", "linked", "common", "rest", "lacks"],
+                )
 
     side = lambda name: docs.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    texts = pairs.join(side("a"), "a").join(side("b"), "b")
+    return texts.mapInArrow(compare, "a long, b long, linked boolean, common long, rest array<long>, lacks array<long>")
+
+
+def most_shared() -> Column:
+    """The most shingles that two entries can share, given how each differs from the same third one.
+
+    A bit that only one of two bitmaps has stands for at least one shingle in
+    which the entries differ.
+    """
+
+    def only(name: str, one: str, two: str) -> Column:
+        bits = [F.bit_count(F.col(one + name)[k].bitwiseAND(F.bitwise_not(F.col(two + name)[k]))) for k in range(4)]
+        return bits[0] + bits[1] + bits[2] + bits[3]
+
+    sides = (("", "few_"), ("few_", ""))
+    with_third = [F.col(one + "common") - only("lacks", two, one) for one, two in sides]
+    without = [F.col(one + "size") - F.col(one + "common") - only("rest", one, two) for one, two in sides]
+    return F.least(*with_third) + F.least(*without)
 
 
-def unsettled_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a posting list, lie in different components and were not compared yet.
+def unsettled_pairs(
+    lists: DataFrame, components: DataFrame, sets: DataFrame, with_leader: DataFrame, needed: int, percent: int
+) -> DataFrame:
+    """Pairs that share a posting list, may be similar, lie in different components and were not compared yet.
 
     In each list the entries outside its largest component are paired with the
-    others, so lists that became one component cost nothing.
+    others, so lists that became one component cost nothing. ``with_leader``
+    holds the comparisons with the lists' smallest entries.
     """
     named = lists.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
     parts = named.groupBy("value", "component").count()
     largest = parts.groupBy("value").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("parts"))
-    open_lists = named.join(largest.filter("parts > 1").drop("parts"), "value")
-    columns = ("id", "size", "component")
-    few = open_lists.filter("component != largest").select(
-        "value", "leader", "largest", *[F.col(c).alias(f"few_{c}") for c in columns]
+    third = F.min_by(F.struct(F.col("a").alias("third"), "common", "rest", "lacks"), "a").alias("known")
+    known = with_leader.groupBy(F.col("b").alias("id")).agg(third).select("id", "known.*")
+    open_lists = (
+        named.join(largest.filter("parts > 1").drop("parts"), "value")
+        .filter("id != leader")
+        .join(sets.select("id", "outline"), "id")
+        .join(known, "id", "left")
     )
+    # Sizes of similar sets lie in the same class or in neighbouring ones.
+    size_class = F.floor(F.log("size") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("size")
+    open_lists = open_lists.withColumn("class", size_class)
+    columns = ("id", "size", "component", "outline", "third", "common", "rest", "lacks")
+    classes = F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1)).alias("class")
+    few = open_lists.filter("component != largest").select("value", classes, *[F.col(c).alias(f"few_{c}") for c in columns])
     near = F.least("size", "few_size") * 100 >= F.greatest("size", "few_size") * percent
     once = (F.col("component") == F.col("largest")) | (F.col("few_id") < F.col("id"))
-    fresh = (F.col("component") != F.col("few_component")) & (F.col("id") != F.col("leader")) & (F.col("few_id") != F.col("leader"))
-    pairs = few.join(open_lists.select("value", *columns), "value").filter(near & once & fresh)
+    apart = F.col("component") != F.col("few_component")
+    agree = differing("outline", "few_outline") <= COORDINATES - needed
+    both = F.col("size") + F.col("few_size")
+    possible = F.coalesce((F.col("third") != F.col("few_third")) | (most_shared() * (100 + percent) >= both * percent), F.lit(True))
+    pairs = few.join(open_lists.select("value", "class", "largest", *columns), ["value", "class"]).filter(near & once & apart & agree & possible)
     return pairs.select(F.least("id", "few_id").alias("a"), F.greatest("id", "few_id").alias("b")).distinct()
 
 
@@ -169,7 +238,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     every = written(profiles(docs), "document-profiles")
     filled = every.filter("size > 0 and doc_id is not null")
     sets = filled.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("size", "signature", "outline")]
     )
     sets = written(sets, "document-sets")
     posted = written(postings(sets, needed), "signature-postings")
@@ -178,9 +247,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null")
 
     near_leader = lists.filter("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = confirmed(agreeing(near_leader, sets, needed), texts, percent).checkpoint()
-    rest = unsettled_pairs(lists, connected_components(links), percent)
-    links = links.unionByName(confirmed(agreeing(rest, sets, needed), texts, percent))
+    with_leader = compared(agreeing(near_leader, sets, needed), texts, percent).checkpoint()
+    links = with_leader.filter("linked").select("a", "b")
+    rest = unsettled_pairs(lists, connected_components(links), sets, with_leader, needed, percent)
+    links = links.unionByName(compared(rest, texts, percent).filter("linked").select("a", "b"))
     components = connected_components(links)
 
     named = sets.join(components.withColumnRenamed("node", "id"), "id", "left").select(
