@@ -22,13 +22,13 @@ from clicktrail.streaming.views import STEP_CARRY
 
 
 def _payload_stream(spark: SparkSession, root: str) -> DataFrame:
-    path, options = stream_location(root, "view_payloads")
+    path, options = stream_location(spark, root, "view_payloads")
     return source.read_view_stream(spark, path, "parquet", options)
 
 
 def _replay(spark: SparkSession, root: str, name: str, build, columns) -> DataFrame:
     work = run_folder(spark, name)
-    path, options = stream_location(root, "view_payloads")
+    path, options = stream_location(spark, root, "view_payloads")
     out = replay.replay_to_end(spark, path, build, work, options=options)
     return out.select(*columns)
 

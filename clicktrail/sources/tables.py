@@ -34,7 +34,18 @@ def read_blocked_devices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKED_DEVICES_TYPE).parquet(path)
 
 
-def stream_location(root: str, name: str) -> tuple[str, dict]:
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's view of ``path``, which may be a plain path or a URI of any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, found = _file_system(spark, path)
+    return files.exists(found)
+
+
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, dict]:
     """Path and options for reading table ``name`` under ``root`` as a file stream.
 
     A file stream watches a folder. A table stored as a folder of files is
@@ -42,6 +53,7 @@ def stream_location(root: str, name: str) -> tuple[str, dict]:
     folder with a file-name filter.
     """
     path = table_path(root, name)
-    if os.path.isfile(path):
+    files, found = _file_system(spark, path)
+    if files.exists(found) and files.getFileStatus(found).isFile():
         return root, {"pathGlobFilter": os.path.basename(path)}
     return path, {}

@@ -11,7 +11,9 @@ in which to emit them. Rows of the reserved device are removed from the
 result.
 
 Each run writes through a checkpoint in its own folder, so an interrupted
-replay resumes from it when called again with the same ``work`` folder.
+replay resumes from it when called again with the same ``work`` folder. A
+finished one cannot go on, since the markers have closed every window; calling
+it again is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions import wire
 from clicktrail.operators.clean import DEFAULT_APP
 from clicktrail.schema import ENVELOPE_TYPE
+from clicktrail.sources.tables import path_exists
 from clicktrail.streaming.source import read_view_stream, write_stream
 
 # Device id of the end-of-input markers; no real device uses it.
@@ -64,7 +67,10 @@ def replay_to_end(
     markers = os.path.join(work, "markers")
     out = os.path.join(work, "out")
     checkpoint = os.path.join(work, "checkpoint")
-    if not os.path.exists(markers):
+    finished = os.path.join(work, "finished")
+    if path_exists(spark, finished):
+        raise ValueError(f"the replay in {work} has ended: views added since would count as late; use a new folder")
+    if not path_exists(spark, markers):
         spark.createDataFrame([], ENVELOPE_TYPE).write.parquet(markers)
     stream = read_view_stream(spark, source, fmt, options).unionByName(
         read_view_stream(spark, markers, "parquet")
@@ -75,6 +81,7 @@ def replay_to_end(
         query.awaitTermination()
         if n < len(_MARKER_MS):
             _write_marker(spark, markers, n, app)
+    spark.createDataFrame([], ENVELOPE_TYPE).write.parquet(finished)
     written = spark.read.parquet(out)
     if "mid" in written.columns:
         return written.filter(F.col("mid") != F.lit(END_DEVICE))

@@ -226,7 +226,8 @@ class DeviceSequencer:
     path id, path start, greatest raw start time).
     """
 
-    def __init__(self, mode: str, carry: Sequence[str], gap_ms: int, cap: int, size_ms: int):
+    def __init__(self, mode: str, carry: Sequence[str], gap_ms: int, cap: int, size_ms: int, integers: Sequence[str] = ()):
+        self.integers = frozenset(integers)  # columns that arrive as text
         self.mode = mode
         self.carry = list(carry)
         self.gap = gap_ms
@@ -243,8 +244,9 @@ class DeviceSequencer:
         for pdf in pdfs:
             pdf = pdf.drop(columns=["close_time"])
             cols = list(pdf.columns)
+            whole = [c in self.integers for c in cols]
             for row in pdf.itertuples(index=False, name=None):
-                st["buf"].append([_plain(v) for v in row])
+                st["buf"].append([int(v) if n and v is not None else _plain(v) for v, n in zip(row, whole)])
             st["cols"] = cols
         out = []
         cols = st.get("cols", [])
@@ -263,7 +265,8 @@ class DeviceSequencer:
             state.update((json.dumps(st),))
             state.setTimeoutTimestamp(max(min(wake) - 1, wm + 1))
         if out:
-            yield pd.DataFrame(out, columns=self.out_columns())
+            # Python objects: pandas would turn integers beside a None into floats.
+            yield pd.DataFrame(out, columns=self.out_columns(), dtype=object)
 
     def out_columns(self):
         if self.mode == "views":
@@ -388,9 +391,13 @@ def sequence_devices(
     else:
         out_type = _RUN_END_OUT
     ship_package(views.sparkSession)
-    fn = DeviceSequencer(mode, carry, gap_ms, cap, size_ms)
+    # pandas has no integer column with NULLs, so nullable integers travel as text.
+    integers = [c for c in inputs if isinstance(by_name[c].dataType, (T.LongType, T.IntegerType))]
+    fn = DeviceSequencer(mode, carry, gap_ms, cap, size_ms, integers)
     timed = views.withWatermark("close_time", CLOSE_DELAY).select(
-        *inputs, "close_time", F.unix_millis("close_time").alias("close_ms")
+        *[F.col(c).cast("string").alias(c) if c in integers else F.col(c) for c in inputs],
+        "close_time",
+        F.unix_millis("close_time").alias("close_ms"),
     )
     return timed.groupBy("mid").applyInPandasWithState(
         fn, out_type, _STATE_TYPE, "append", GroupStateTimeout.EventTimeTimeout

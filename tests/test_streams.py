@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from clicktrail.functions import wire
 from clicktrail.operators import paths, payloads, sessions
+from clicktrail.operators.clean import DEFAULT_APP
 from clicktrail.plans import batch, payload_jobs, stream_jobs
+from clicktrail.schema import ENVELOPE_TYPE
 from clicktrail.streaming import replay, source, views
 from compare import spark_rows
 from conftest import data_dir
@@ -115,3 +119,29 @@ def test_write_requires_checkpoint(spark):
     stream = source.read_view_stream(spark, data_dir("sf0.001"), options={"pathGlobFilter": "view_payloads.parquet"})
     with pytest.raises(ValueError):
         source.write_view_stream(stream, tempfile.mkdtemp(), "")
+
+
+def test_large_ids_stay_exact_and_a_finished_replay_refuses_to_go_on(spark, tmp_path):
+    big = 2**53 + 1
+    ids = [(big, None), (None, big), (big + 2, big)]
+    records = [
+        {"app_name": DEFAULT_APP, "mid": "d", "session_id": "s", "page_start_time": 1_772_000_000_000 + i, "page_id": p, "goods_id": g}
+        for i, (p, g) in enumerate(ids)
+    ]
+    values = wire.encode_rows([{k: v for k, v in r.items() if v is not None} for r in records], wire.VIEW_FIELDS, "MobilePage")
+    arrival = dt.datetime(2026, 3, 9)
+    messages = [(0, i, arrival, bytearray(v)) for i, v in enumerate(values)]
+    topic, work = (tmp_path / "topic").as_uri(), (tmp_path / "work").as_uri()
+    spark.createDataFrame(messages, ENVELOPE_TYPE).write.parquet(topic)
+    blocked = spark.createDataFrame([], "mid string, reason string, listed_at timestamp")
+    build = lambda s: views.sequence_devices(
+        views.eligible_view_stream(s, blocked, [*PAGE, "goods_id"]), carry=["goods_id"]
+    )
+    found = replay.replay_to_end(spark, topic, build, work).collect()
+    assert {(r.offset, r.page_id, r.goods_id, r.refer_page_id) for r in found} == {
+        (0, big, None, 0),
+        (1, None, big, big),
+        (2, big + 2, big, 0),
+    }
+    with pytest.raises(ValueError, match="has ended"):
+        replay.replay_to_end(spark, topic, build, work)
