@@ -84,7 +84,7 @@ def telling_features(counts: DataFrame, labels: Sequence[str], totals: dict[str,
     return sorted(chosen)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.2, rounds: int = 25) -> np.ndarray:
     """Ridge logistic regression by Newton steps; the last weight is the constant."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     weights = np.zeros(x.shape[1])
@@ -157,7 +157,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> tupl
     totals = labelled.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first().asDict()
     if not totals["n"]:
         return [], []
-    features = telling_features(feature_counts(labelled, categories), categories, totals, PER_LABEL)
+    counts = written(feature_counts(labelled, categories), "feature-counts")
+    features = telling_features(counts, categories, totals, PER_LABEL)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownFeatures(features)
