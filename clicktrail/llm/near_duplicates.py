@@ -11,15 +11,14 @@ documents agree at a coordinate with a probability equal to their similarity.
   many documents share are thereby skipped. How rare a value is comes from
   counts in a table of fixed size.
 * In each list, every entry is first compared with the list's smallest entry.
-  What is linked through it needs no further comparison. The rest of a list is
-  then compared with every entry that is not yet in the same component. So a
-  group of n near copies costs about n comparisons, and no pair is left out.
-* Comparing an entry with the smallest one also tells how many shingles they
-  share and, as bitmaps, which others each has. Two entries that were both
-  compared with it can share no more than these allow, so distant copies of one
-  text are ruled out without being paired.
-* A pair counts as a candidate when enough coordinates agree, and is confirmed
-  on the full shingle sets.
+  What is linked through it needs no further comparison.
+* That comparison also tells how many shingles the two share and, as bitmaps,
+  which others each has. Two entries of a list can share no more than these
+  allow. So the entries outside a list's largest component are held against the
+  others by their bitmaps, in blocks of bounded size, and distant copies of one
+  text are ruled out without reading the texts again.
+* What may still be similar, and agrees in enough coordinates, is confirmed on
+  the full shingle sets. No pair is left out.
 
 ``needed`` lies 4.5 standard deviations below the agreement expected at the
 similarity asked for, so that about one link in 100,000 at exactly that
@@ -37,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.deploy import ship_package
@@ -47,6 +46,8 @@ from clicktrail.llm.store import ensure_checkpoints, written
 
 COORDINATES = 64
 CELLS = 1 << 20
+BITS = 1024
+BLOCK = 2048
 _FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SALTS = mixed(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
 
@@ -65,25 +66,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(least ^ _SALTS)
 
 
-def outline(values: np.ndarray) -> np.ndarray:
-    """Four bits of every coordinate of each signature, in four integers."""
-    bits = (values & np.uint64(15)).reshape(len(values), 4, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
-    return bits.sum(axis=2, dtype=np.uint64).view(np.int64)
+def packed_rows(rows: np.ndarray) -> pa.Array:
+    """Each row's bytes as one binary value."""
+    return pa.array([r.tobytes() for r in rows], pa.binary())
 
 
-def differing(one: str, other: str) -> Column:
-    """In how many coordinates two outlines differ: at most as many as the signatures do."""
-    count = F.lit(0)
-    for k in range(4):
-        x = F.col(one)[k].bitwiseXOR(F.col(other)[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        count = count + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return count
+def unpacked_rows(column: pa.ChunkedArray) -> np.ndarray:
+    """The inverse of ``packed_rows`` for values of one length."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
 def profiles(docs: DataFrame) -> DataFrame:
-    """Per document: the size and a 128-bit hash of its shingle set, and its signature."""
+    """Per document: the size and a 128-bit hash of its shingle set, its signature, and a byte of each coordinate."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,14 +89,14 @@ def profiles(docs: DataFrame) -> DataFrame:
                 marks.append(signature(found) if len(found) else np.zeros(COORDINATES, np.uint64))
             values = np.concatenate([np.zeros(0, np.uint64), *marks]).reshape(-1, COORDINATES)
             numbers = [pa.array(c, pa.int64()) for c in (sizes, one, two)]
-            lists = [pa.array(list(rows), pa.list_(pa.int64())) for rows in (values.view(np.int64), outline(values))]
+            full = pa.array(list(values.view(np.int64)), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *numbers, *lists],
+                [batch.column("doc_id"), *numbers, full, packed_rows(values.astype(np.uint8))],
                 names=["doc_id", "size", "set_a", "set_b", "signature", "outline"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        profile, "doc_id long, size long, set_a long, set_b long, signature array<long>, outline array<long>"
+        profile, "doc_id long, size long, set_a long, set_b long, signature array<long>, outline binary"
     )
 
 
@@ -131,26 +125,19 @@ def postings(sets: DataFrame, needed: int) -> DataFrame:
     return sets.select("signature", "id", "size").mapInArrow(post, "value long, id long, size long")
 
 
-def agreeing(pairs: DataFrame, sets: DataFrame, needed: int) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in at least ``needed`` coordinates."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.filter(F.size(F.array_intersect("signature_a", "signature_b")) >= needed).select("a", "b")
-
-
 def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) by their full shingle sets.
 
     ``linked``: they are similar enough; ``common``: shingles in both; ``rest``
-    and ``lacks``: bitmaps of 256 bits, in four integers, of those that only b
-    has and of those that only a has.
+    and ``lacks``: bitmaps of ``BITS`` bits of those that only b has and of those
+    that only a has.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                linked, common, maps = [], [], np.zeros((2, len(part), 256), np.uint8)
+                linked, common, maps = [], [], np.zeros((2, len(part), BITS), np.uint8)
                 both = zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b")), strict=True)
                 for i, (x, y) in enumerate(both):
                     shared = np.intersect1d(x, y, assume_unique=True)
@@ -158,8 +145,8 @@ def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                     linked.append(100 * n >= percent * (len(x) + len(y) - n))
                     common.append(n)
                     for table, own in zip(maps, (y, x), strict=True):
-                        table[i, (np.setdiff1d(own, shared, assume_unique=True) >> np.uint64(56)).astype(np.int64)] = 1
-                bits = [pa.array(list(np.packbits(m, axis=1).view(np.int64)), pa.list_(pa.int64())) for m in maps]
+                        table[i, (np.setdiff1d(own, shared, assume_unique=True) % np.uint64(BITS)).astype(np.int64)] = 1
+                bits = [packed_rows(np.packbits(m, axis=1)) for m in maps]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("a"), part.column("b"), pa.array(linked, pa.bool_()), pa.array(common, pa.int64()), *bits],
                     names=["a", "b", "linked", "common", "rest", "lacks"],
@@ -167,24 +154,41 @@ def compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     side = lambda name: docs.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     texts = pairs.join(side("a"), "a").join(side("b"), "b")
-    return texts.mapInArrow(compare, "a long, b long, linked boolean, common long, rest array<long>, lacks array<long>")
+    return texts.mapInArrow(compare, "a long, b long, linked boolean, common long, rest binary, lacks binary")
 
 
-def most_shared() -> Column:
+def most_shared(few: dict[str, np.ndarray], others: dict[str, np.ndarray]) -> np.ndarray:
     """The most shingles that two entries can share, given how each differs from the same third one.
 
     A bit that only one of two bitmaps has stands for at least one shingle in
-    which the entries differ.
+    which the entries differ. One row per entry of ``few``, one column per other.
     """
-
-    def only(name: str, one: str, two: str) -> Column:
-        bits = [F.bit_count(F.col(one + name)[k].bitwiseAND(F.bitwise_not(F.col(two + name)[k]))) for k in range(4)]
-        return bits[0] + bits[1] + bits[2] + bits[3]
-
-    sides = (("", "few_"), ("few_", ""))
-    with_third = [F.col(one + "common") - only("lacks", two, one) for one, two in sides]
-    without = [F.col(one + "size") - F.col(one + "common") - only("rest", one, two) for one, two in sides]
-    return F.least(*with_third) + F.least(*without)
+    shared = {bits: few[bits] @ others[bits].T for bits in ("lacks", "rest")}
+    ones = {bits: (few[bits].sum(axis=1)[:, None], others[bits].sum(axis=1)[None, :]) for bits in shared}
+    # Of the third's shingles an entry cannot share those that the other lacks, of the rest those that only it has.
+    with_third = np.minimum(few["common"][:, None] - ones["lacks"][1], others["common"][None, :] - ones["lacks"][0])
+    without = np.minimum(few["own"][:, None] - ones["rest"][0], others["own"][None, :] - ones["rest"][1])
+    return with_third + shared["lacks"] + without + shared["rest"]
+
+
+def possible_pairs(entries: dict[str, np.ndarray], few: np.ndarray, others: np.ndarray, needed: int, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of ids from ``few`` and ``others``, places in ``entries``, that may be similar and are not connected."""
+    size, ids, component = entries["size"], entries["id"], entries["component"]
+    for at in range(0, len(few), 256):
+        i = few[at : at + 256]
+        small, large = np.minimum.outer(size[i], size[others]), np.maximum.outer(size[i], size[others])
+        once = entries["settled"][others][None, :] | (ids[i][:, None] < ids[others][None, :])
+        open_ = once & (component[i][:, None] != component[others][None, :]) & (small * 100 >= large * percent)
+        if not open_.any():
+            continue
+        sides = []
+        for rows in (i, others):
+            side = {name: np.unpackbits(entries[name][rows], axis=1).astype(np.float32) for name in ("rest", "lacks")}
+            sides.append(side | {"size": size[rows], "common": entries["common"][rows], "own": size[rows] - entries["common"][rows]})
+        open_ &= most_shared(*sides) * (100 + percent) >= (small + large) * percent
+        x, y = np.nonzero(open_)
+        agree = (entries["outline"][i[x]] == entries["outline"][others[y]]).sum(axis=1) >= needed
+        yield np.stack((ids[i[x[agree]]], ids[others[y[agree]]]))
 
 
 def unsettled_pairs(
@@ -194,35 +198,45 @@ def unsettled_pairs(
 
     In each list the entries outside its largest component are paired with the
     others, so lists that became one component cost nothing. ``with_leader``
-    holds the comparisons with the lists' smallest entries.
+    holds the comparisons with the lists' smallest entries. Both sides of a
+    long list are dealt into blocks, and every block of one side meets every
+    block of the other in a task of its own.
     """
-    named = lists.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
+    named = lists.filter("id != leader").join(components.withColumnRenamed("node", "id"), "id", "left")
+    named = named.withColumn("component", F.coalesce("component", "id"))
     parts = named.groupBy("value", "component").count()
-    largest = parts.groupBy("value").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("parts"))
-    third = F.min_by(F.struct(F.col("a").alias("third"), "common", "rest", "lacks"), "a").alias("known")
-    known = with_leader.groupBy(F.col("b").alias("id")).agg(third).select("id", "known.*")
-    open_lists = (
-        named.join(largest.filter("parts > 1").drop("parts"), "value")
-        .filter("id != leader")
-        .join(sets.select("id", "outline"), "id")
-        .join(known, "id", "left")
+    largest = parts.groupBy("value").agg(
+        F.max_by("component", "count").alias("largest"), F.max("count").alias("most"), F.sum("count").alias("n"), F.count("*").alias("parts")
+    )
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    open_lists = largest.filter("parts > 1").select("value", "largest", blocks(F.col("n") - F.col("most")).alias("f"), blocks(F.col("n")).alias("o"))
+    known = with_leader.select(F.col("a").alias("leader"), F.col("b").alias("id"), "common", "rest", "lacks")
+    rows = named.join(open_lists, "value").withColumn("settled", F.col("component") == F.col("largest"))
+    rows = written(rows.join(known, ["leader", "id"]).join(sets.select("id", "outline"), "id"), "open-postings")
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = rows.select("*", F.lit(False).alias("few"), own(F.col("o")).alias("column"), every("f").alias("row")).unionByName(
+        rows.filter("not settled").select("*", F.lit(True).alias("few"), own(F.col("f")).alias("row"), every("o").alias("column"))
     )
-    # Sizes of similar sets lie in the same class or in neighbouring ones.
-    size_class = F.floor(F.log("size") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("size")
-    open_lists = open_lists.withColumn("class", size_class)
-    columns = ("id", "size", "component", "outline", "third", "common", "rest", "lacks")
-    classes = F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1)).alias("class")
-    few = open_lists.filter("component != largest").select("value", classes, *[F.col(c).alias(f"few_{c}") for c in columns])
-    near = F.least("size", "few_size") * 100 >= F.greatest("size", "few_size") * percent
-    once = (F.col("component") == F.col("largest")) | (F.col("few_id") < F.col("id"))
-    apart = F.col("component") != F.col("few_component")
-    agree = differing("outline", "few_outline") <= COORDINATES - needed
-    both = F.col("size") + F.col("few_size")
-    possible = F.coalesce((F.col("third") != F.col("few_third")) | (most_shared() * (100 + percent) >= both * percent), F.lit(True))
-    pairs = few.join(open_lists.select("value", "class", "largest", *columns), ["value", "class"]).filter(near & once & apart & agree & possible)
-    return pairs.select(F.least("id", "few_id").alias("a"), F.greatest("id", "few_id").alias("b")).distinct()
+    groups = 1 + rows.count() // BLOCK
+    names = ["id", "component", "size", "common", "settled"]
+
+    def search(found: pa.Table) -> pa.Table:
+        entries = {name: found.column(name).to_numpy() for name in names}
+        entries |= {name: unpacked_rows(found.column(name)) for name in ("rest", "lacks", "outline")}
+        value, row, column, few = (found.column(c).to_numpy() for c in ("value", "row", "column", "few"))
+        order = np.lexsort((few, column, row, value))
+        cuts = np.flatnonzero((np.diff(value[order]) != 0) | (np.diff(row[order]) != 0) | (np.diff(column[order]) != 0)) + 1
+        pairs = [np.zeros((2, 0), np.int64)]
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(order)], strict=True):
+            middle = b - int(few[order[a:b]].sum())
+            pairs.extend(possible_pairs(entries, order[middle:b], order[a:middle], needed, percent))
+        one, two = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
+        return pa.table({"a": one, "b": two})
+
+    shard = F.pmod(F.xxhash64("value", "row", "column"), F.lit(groups)).alias("shard")
+    columns = ["value", "row", "column", "few", *names, "rest", "lacks", "outline"]
+    return dealt.select(shard, *columns).groupBy("shard").applyInArrow(search, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -247,7 +261,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null")
 
     near_leader = lists.filter("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    with_leader = compared(agreeing(near_leader, sets, needed), texts, percent).checkpoint()
+    with_leader = compared(near_leader, texts, percent).checkpoint()
     links = with_leader.filter("linked").select("a", "b")
     rest = unsettled_pairs(lists, connected_components(links), sets, with_leader, needed, percent)
     links = links.unionByName(compared(rest, texts, percent).filter("linked").select("a", "b"))
