@@ -3,27 +3,32 @@
 Best-fit decreasing: the groups, largest first, each go into the shard with the
 least room that still holds them. The open shards stand in a balanced search
 tree ordered by room. The capacity is the smallest, to within a small step, for
-which the groups fit into the number of shards asked for.
+which the groups fit into the number of shards asked for. Where large groups
+leave shards part empty, these take groups from the fullest ones.
 
-A group is all documents with the same text, and it is never split. Groups of
-at least 1/``FINE`` of a shard are packed one by one; there are at most
+A group is all documents with the same text, and it is never split. A group
+larger than a shard's share has a shard to itself, and the share is what the
+other groups then have on average in the other shards. Groups of at least
+1/``FINE`` of a share are packed one by one; there are at most
 ``FINE`` times the shards of them, whatever the input. All smaller groups are
 gathered by their hash into ``FINE`` parcels per shard, which are packed like
 groups. So the packing itself always works on a small list, and documents are
 only counted, summed and numbered by Spark.
 
-Odd rows: a NULL text is packed with the empty texts. A group larger than a
-shard's share has a shard to itself, and the others are then filled evenly.
-Repeated rows count as often as they occur.
+Odd rows: a NULL text is packed with the empty texts. Repeated rows count as
+often as they occur.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.llm.store import written
+
 FINE = 64
 ROW_BYTES = 16
 
@@ -86,20 +91,54 @@ def best_fit(sizes: list[int], capacity: int) -> list[int]:
     return shards
 
 
+def oversized(ranked: list[int], total: int, n_shards: int) -> int:
+    """How many of the largest sizes exceed the average that the sizes after them leave for a shard."""
+    alone = 0
+    while alone < len(ranked) and ranked[alone] * (n_shards - alone) > total:
+        total -= ranked[alone]
+        alone += 1
+    return alone
+
+
+def levelled(ranked: list[int], shards: list[int], n_shards: int) -> list[int]:
+    """Moves the smallest sizes of the fullest shards to the emptiest, as long as that brings the two closer."""
+    shards, loads, inside = list(shards), [0] * n_shards, [[] for _ in range(n_shards)]
+    for i, (size, shard) in enumerate(zip(ranked, shards, strict=True)):
+        loads[shard] += size
+        inside[shard].append(i)
+    emptiest = [(load, shard) for shard, load in enumerate(loads)]
+    heapq.heapify(emptiest)
+    for shard in sorted(range(n_shards), key=lambda k: -loads[k]):
+        while inside[shard] and emptiest[0][0] + ranked[inside[shard][-1]] < loads[shard]:
+            i, (load, to) = inside[shard].pop(), emptiest[0]
+            heapq.heapreplace(emptiest, (load + ranked[i], to))
+            loads[shard] -= ranked[i]
+            loads[to] += ranked[i]
+            shards[i] = to
+    return shards
+
+
 def pack(sizes: list[int], n_shards: int) -> list[int]:
-    """Best-fit decreasing at the least capacity, to within 1/4096, that needs ``n_shards`` at most."""
+    """Best-fit decreasing at the least capacity, to within 1/4096, that needs ``n_shards`` at most.
+
+    Sizes above the average have a shard each, and the others share the rest.
+    """
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
     ranked = [sizes[i] for i in order]
-    fits = lambda c: max(best_fit(ranked, c), default=0) < n_shards
-    low = math.ceil(sum(sizes) / n_shards)
-    high = low * 2
-    while not fits(high):
-        high *= 2
-    while high - low > low // 4096 + 1:
-        middle = (low + high) // 2
-        low, high = (low, middle) if fits(middle) else (middle, high)
+    alone = oversized(ranked, sum(ranked), n_shards)
+    found, ranked, left = list(range(alone)), ranked[alone:], n_shards - alone
+    if ranked:
+        fits = lambda c: max(best_fit(ranked, c), default=0) < left
+        low = math.ceil(sum(ranked) / left)
+        high = low * 2
+        while not fits(high):
+            high *= 2
+        while high - low > low // 4096 + 1:
+            middle = (low + high) // 2
+            low, high = (low, middle) if fits(middle) else (middle, high)
+        found += [alone + shard for shard in levelled(ranked, best_fit(ranked, high), left)]
     shards = [0] * len(sizes)
-    for i, shard in zip(order, best_fit(ranked, high), strict=True):
+    for i, shard in zip(order, found, strict=True):
         shards[i] = shard
     return shards
 
@@ -114,9 +153,11 @@ def assign_shards(docs: DataFrame, n_shards: int = 40) -> DataFrame:
         F.crc32(text.cast("binary")).cast("long").alias("text_crc32"),
         F.xxhash64(text).alias("same"),
     )
-    groups = narrow.groupBy("same").agg(F.sum("size").alias("size"))
-    total = narrow.agg(F.sum("size")).first()[0] or 0
-    large = total / n_shards / FINE
+    groups = written(narrow.groupBy("same").agg(F.sum("size").alias("size")), "text-groups")
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    largest = [size for (size,) in groups.select("size").orderBy(F.desc("size")).limit(n_shards).collect()]
+    alone = oversized(largest, total, n_shards)
+    large = (total - sum(largest[:alone])) / max(1, n_shards - alone) / FINE
     parcel = F.pmod(F.col("same"), F.lit(n_shards * FINE))
     unit = F.when(F.col("size") >= large, F.struct(F.lit(True).alias("large"), F.col("same").alias("id"))).otherwise(
         F.struct(F.lit(False).alias("large"), parcel.alias("id"))

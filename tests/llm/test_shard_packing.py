@@ -28,6 +28,35 @@ def test_best_fit(seed):
     assert shard_packing.best_fit(sizes, 100) == want
 
 
+@pytest.mark.parametrize("large", [[640_000], [142_000], [640_000, 43_000], []])
+def test_no_shard_stays_empty(large):
+    rng = random.Random(2)
+    sizes = [*large, *(rng.randrange(50, 750) for _ in range(3200))]
+    loads = [0] * 40
+    for size, shard in zip(sizes, shard_packing.pack(sizes, 40), strict=True):
+        loads[shard] += size
+    shared = sorted(loads)[: 40 - sum(size > 40_000 for size in large)]
+    assert max(shared) < 1.03 * min(shared)
+
+
+def test_large_groups_are_spread_over_all_shards():
+    shards = shard_packing.pack([10] * 60, 40)
+    assert sorted(shards.count(k) for k in range(40)) == [1] * 20 + [2] * 20
+
+
+def test_large_group_of_equal_texts(spark):
+    texts = ["the same text " * 40] * 900 + ["%d " % i * 60 for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    loads, places = defaultdict(int), set()
+    for r in shard_packing.assign_shards(docs, 8).collect():
+        loads[r.shard] += r.size
+        places |= {r.shard} if r.doc_id < 900 else set()
+    (own,) = places
+    others = [load for shard, load in loads.items() if shard != own]
+    assert len(others) == 7
+    assert max(others) < 1.02 * min(others)
+
+
 def test_documents(spark):
     rng = random.Random(1)
     texts = [("t%d " % i) * rng.randrange(1, 80) for i in range(700)]
