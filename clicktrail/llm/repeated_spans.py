@@ -197,8 +197,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, bounds: np.ndarray) ->
     return shared[order]
 
 
-def later_windows(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The window starts whose ``LENGTH`` bytes also start earlier in ``text``, in order."""
+def later_windows(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The window starts whose ``LENGTH`` bytes also start earlier in ``text``, in order, and where they start first."""
     inside = np.ones(len(text), bool)
     for end in bounds[1:].tolist():
         inside[end - LENGTH + 1 : end] = False
@@ -208,7 +208,10 @@ def later_windows(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     order, group = order[whole], group[whole]
     first = np.full(len(text), len(text), np.int64)
     np.minimum.at(first, group, order)
-    return np.sort(order[order != first[group]])
+    earliest = first[group]
+    later = np.flatnonzero(order != earliest)
+    later = later[np.argsort(order[later])]
+    return order[later], earliest[later]
 
 
 def repeated_windows(marks: DataFrame, docs: DataFrame) -> DataFrame:
@@ -238,18 +241,23 @@ def repeated_windows(marks: DataFrame, docs: DataFrame) -> DataFrame:
                 )
 
     def search(shard: pa.Table) -> pa.Table:
+        shard = shard.group_by(["doc_id", "first", "bytes"]).aggregate([])  # a repeated row brings its pieces again
         shard = shard.sort_by([("doc_id", "ascending"), ("first", "ascending")]).combine_chunks()
         parts = shard.column("bytes").to_pylist()
         text = np.frombuffer(b"".join(parts), np.uint8)
         bounds = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
-        later = later_windows(text, bounds)
-        row = np.searchsorted(bounds, later, "right") - 1
+        doc, first = shard.column("doc_id").to_numpy(), shard.column("first").to_numpy().astype(np.int64)
+        piece = lambda at: np.searchsorted(bounds, at, "right") - 1
+        later, earliest = later_windows(text, bounds)
+        row, source = piece(later), piece(earliest)
+        # Copies of a row may be cut into segments at different places; a window is no repeat of itself.
+        other = (doc[row] != doc[source]) | (first[row] + later - bounds[row] != first[source] + earliest - bounds[source])
+        later, row = later[other], row[other]
         new = np.concatenate(([True], (np.diff(later) > 1) | (np.diff(row) > 0))) if len(later) else np.zeros(0, bool)
         begin = np.flatnonzero(new)
         end = np.concatenate((begin[1:], [len(later)])).astype(np.int64) - 1 if len(begin) else begin
-        first = shard.column("first").to_numpy().astype(np.int64)
         place = lambda k: (first[row[k]] + later[k] - bounds[row[k]]).astype(np.int32)
-        return pa.table({"doc_id": shard.column("doc_id").to_numpy()[row[begin]], "first": place(begin), "last": place(end)})
+        return pa.table({"doc_id": doc[row[begin]], "first": place(begin), "last": place(end)})
 
     texts = wanted.join(docs.select("doc_id", "text"), "doc_id")
     pieces = texts.mapInArrow(cut, "shard long, doc_id long, first int, bytes binary")

@@ -45,6 +45,17 @@ def test_texts_longer_than_a_stretch(spark, monkeypatch):
     assert found == {i: r[1:3] for i, r in without_repeats(rows).items()}
 
 
+@pytest.mark.parametrize("stretch", [1 << 20, 500])
+def test_repeated_rows_are_one_document(spark, monkeypatch, stretch):
+    monkeypatch.setattr(repeated_spans, "STRETCH", stretch)
+    rows = made_up_texts()
+    docs = spark.createDataFrame(rows + rows[::2] + rows[::3], "doc_id long, text string")
+    found = repeated_spans.remove_repeats(docs.coalesce(2)).collect()
+    assert len(found) == len(rows + rows[::2] + rows[::3])
+    want = {(i, *r) for i, r in without_repeats(rows).items()}
+    assert {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found} == want
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "z" * 300), (1, "y" * 120)], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.n_removed) for r in repeated_spans.remove_repeats(docs).collect()) == [("1", 119), ("None", 0)]
