@@ -33,7 +33,7 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-MAX_PASSES = 1.25
+MAX_PASSES = 4.0  # enough to even out sources that differ widely in size
 N_SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2

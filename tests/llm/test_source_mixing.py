@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from clicktrail.llm import source_mixing
+from clicktrail.llm import jobs, source_mixing
 
 TOKENS = {"web": 6000, "books": 1500, "code": 400, "": 100}
 
@@ -40,6 +40,16 @@ def test_entropy(docs):
     assert max(exponents) - min(exponents) < 1e-6
 
 
+def test_stored_tables_limit_evens_out_skewed_sources(spark):
+    rows = [(i, "w " * 10, f"s{max(9, i // 20)}") for i in range(580)]  # one source with a third, 19 with the rest
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = source_mixing.mixing_plan(source_mixing.with_place(docs), max_passes=jobs.MAX_PASSES).collect()
+    largest = max(plan, key=lambda r: r.tokens)
+    assert largest.tokens > 0.33 * sum(r.tokens for r in plan)
+    assert largest.weight < 0.15
+    assert max(r.passes for r in plan) <= jobs.MAX_PASSES
+
+
 def test_every_block_holds_the_mixture(docs):
     blocks = defaultdict(list)
     for r in source_mixing.mixed_order(docs, max_passes=2.0, block_tokens=1000).collect():
