@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm import (
     decontamination,
+    infilling,
     language_model,
     line_quality,
     near_duplicates,
@@ -111,3 +112,17 @@ def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
     """Every document less the passages of 100 bytes and more that stand earlier in the corpus."""
     cut = repeated_spans.remove_repeats(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the output and of the text rebuilt from it."""
+    out = infilling.fill_in_middle(read_table(spark, root, "documents"))
+    return out.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
