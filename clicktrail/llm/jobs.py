@@ -15,6 +15,7 @@ from clicktrail.llm import (
     decontamination,
     infilling,
     language_model,
+    lexical_search,
     line_quality,
     near_duplicates,
     repeated_spans,
@@ -126,3 +127,8 @@ def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
