@@ -18,6 +18,7 @@ documents are reported alike; documents without an id are never reported.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from clicktrail.llm.store import written
 
 SEED = 5
 CELLS = 1 << 22
+STRETCHES = 20_000  # for each task that tiles
 
 
 def item_words(items: DataFrame) -> DataFrame:
@@ -90,19 +92,26 @@ def stretches(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     return named.mapInArrow(cut, "doc_id long, at long, words array<long>, seeds array<long>")
 
 
-def common_runs(item: np.ndarray, text: np.ndarray, free_item: np.ndarray, free_text: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Where unmarked runs of ``size`` words are equal: (place in the item, place in the text)."""
+def common_runs(
+    item: np.ndarray, text: np.ndarray, free_item: np.ndarray, free_text: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Unmarked runs of ``size`` words that item and text share.
+
+    Returns the places in the item and, for each, a range of the last array,
+    which lists the places in the text, equal runs side by side.
+    """
     a, b = spans(item, size), spans(text, size)
+    none = np.zeros(0, np.int64)
     if not len(a) or not len(b):
-        return []
+        return none, none, none, none
     open_runs = lambda free: np.convolve(~free, np.ones(size, np.int64), "valid") == 0
     in_item = np.flatnonzero(open_runs(free_item))
     in_text = np.flatnonzero(open_runs(free_text))
     order = in_text[np.argsort(b[in_text], kind="stable")]
-    ranked = b[order]
-    at = np.searchsorted(ranked, a[in_item])
-    last = np.searchsorted(ranked, a[in_item], side="right")
-    return [(int(i), int(t)) for i, x, y in zip(in_item, at, last, strict=True) for t in order[x:y]]
+    first = np.searchsorted(b[order], a[in_item])
+    last = np.searchsorted(b[order], a[in_item], side="right")
+    shared = last > first
+    return in_item[shared], first[shared], last[shared], order
 
 
 def tile(item: np.ndarray, text: np.ndarray, joints: np.ndarray, shortest: int = SEED) -> list[tuple[int, int, int]]:
@@ -116,12 +125,21 @@ def tile(item: np.ndarray, text: np.ndarray, joints: np.ndarray, shortest: int =
         low, high = shortest - 1, size  # a common run of some length has one of every shorter length
         while low < high:
             middle = (low + high + 1) // 2
-            low, high = (middle, high) if common_runs(item, text, free_item, free_text, middle) else (low, middle - 1)
+            low, high = (middle, high) if len(common_runs(item, text, free_item, free_text, middle)[0]) else (low, middle - 1)
         size = low
         if size < shortest:
             break
-        for i, t in common_runs(item, text, free_item, free_text, size):
-            if free_item[i : i + size].all() and free_text[t : t + size].all():
+        places, first, last, order = common_runs(item, text, free_item, free_text, size)
+        tried: dict[int, int] = {}  # a place in the text that is marked stays so, and is passed over once
+        for i, x, y in zip(places.tolist(), first.tolist(), last.tolist(), strict=True):
+            if not free_item[i : i + size].all():
+                continue
+            at = tried.get(x, x)
+            while at < y and not free_text[order[at] : order[at] + size].all():
+                at += 1
+            tried[x] = at
+            if at < y:
+                t = int(order[at])
                 free_item[i : i + size] = free_text[t : t + size] = False
                 tiles.append((i, t, size))
     return tiles
@@ -141,9 +159,12 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataF
     pieces = (
         shared.join(found.select("doc_id", "at", "words"), ["doc_id", "at"])
         .groupBy("doc_id", "item_id")
-        .agg(F.collect_set("words").alias("pieces"))  # within one document
+        .agg(F.sort_array(F.collect_set(F.struct("at", "words"))).alias("pieces"))  # within one document
+        .select("doc_id", "item_id", F.transform("pieces", lambda p: p["words"]).alias("pieces"))
         .join(tests.select("item_id", "item"), "item_id")
     )
+    # Tiling takes long for few bytes, so the tasks are counted by rows.
+    n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(found.count() / STRETCHES))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +185,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataF
                 names=["doc_id", "item_id", "coverage", "n_tiles", "item_words"],
             )
 
-    measured = pieces.mapInArrow(measure, "doc_id long, item_id long, coverage double, n_tiles long, item_words long")
+    measured = pieces.repartition(n_tasks, "doc_id", "item_id").mapInArrow(measure, "doc_id long, item_id long, coverage double, n_tiles long, item_words long")
     return measured.filter(F.col("coverage") >= least)
 
 

@@ -79,3 +79,35 @@ def test_empty_tables(spark):
     assert decontamination.contaminated(docs, items).count() == 1
     assert decontamination.contaminated(docs.limit(0), items).count() == 0
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_coverage_equals_tiling_whole_documents(spark):
+    # Few different words, so passages repeat within items and documents.
+    rng = random.Random(2)
+    word = [f"w{i}" for i in range(9)]
+    items = [(i, rng.choices(word, k=rng.choice([12, 21, 30]))) for i in range(6)]
+    items.append((6, [*items[0][1][:10], "x", *items[0][1][:10]]))
+    docs = []
+    for i in range(40):
+        own = rng.choice(items)[1]
+        half = len(own) // 2
+        docs.append((i, [*rng.choices(word, k=rng.choice([0, 9])), *own[half:], "-", *own[:half], *rng.choices(word, k=7)]))
+    docs.append((40, [*items[0][1][:10], "y", "y", *items[0][1][:10]]))
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string")
+    got = decontamination.contaminated(table(docs, "doc_id"), table(items, "item_id"))
+    want = {
+        (d, i, covered)
+        for d, text in docs
+        for i, item in items
+        for covered in [longest_first_tiles(item, text, 5)]
+        if covered >= 0.6 * len(item)
+    }
+    assert {(r.doc_id, r.item_id, round(r.coverage * r.item_words)) for r in got.collect()} == want
+    assert (40, 6, 20) in want
+
+
+def test_one_word_over_and_over():
+    item, text = np.full(400, 7, np.uint64), np.full(60_000, 7, np.uint64)
+    joints = np.ones(len(text), bool)
+    joints[100::101] = False  # runs of 100 words
+    assert [n for *_, n in decontamination.tile(item, text, joints)] == [100] * 4
