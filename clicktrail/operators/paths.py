@@ -145,6 +145,23 @@ def path_summary(paths: DataFrame) -> DataFrame:
     )
 
 
+def path_routes(paths: DataFrame) -> DataFrame:
+    """Every distinct sequence of page types that a path follows, with its paths and devices.
+
+    A path has at most ``cap`` steps, so its route fits in one row. Routes are
+    counted by fingerprint, which keeps the long lists out of the counting
+    shuffles; each distinct list is then attached once.
+    """
+    steps = F.sort_array(F.collect_list(F.struct("path_no", F.coalesce("page_type", F.lit("")).alias("page"))))
+    followed = paths.groupBy("mid", "run_start_ms", "trace_no", "path_id").agg(steps.alias("steps"))
+    routes = followed.select("mid", F.transform("steps", lambda s: s["page"]).alias("route"))
+    marked = routes.withColumn("print", F.unhex(F.sha2(F.to_json(F.struct("route")), 256)))
+    per_device = marked.groupBy("print", "mid").agg(F.count(F.lit(1)).alias("paths"))
+    counts = per_device.groupBy("print").agg(F.sum("paths").alias("paths"), F.count(F.lit(1)).alias("devices"))
+    lists = marked.groupBy("print", "route").agg(F.lit(True)).select("print", "route")
+    return counts.join(lists, "print").select("route", F.size("route").alias("steps"), "paths", "devices")
+
+
 def goods_path_origin(paths: DataFrame, ids: Sequence[str] = MESSAGE_ID) -> DataFrame:
     """For each product view, the first step of the path that led to it."""
     w = Window.partitionBy("mid", "run_start_ms", "trace_no", "path_id")

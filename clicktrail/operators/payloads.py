@@ -13,7 +13,7 @@ step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,42 +41,50 @@ def decode_payloads(
     envelopes: DataFrame,
     keep: Sequence[str] = ENVELOPE,
     keep_value: bool = False,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """Decodes ``value`` into the 64 record columns plus ``decode_error``.
+    """Decodes ``value`` into the record columns plus ``decode_error``.
 
-    ``keep`` names envelope columns passed through unchanged; ``keep_value``
-    also passes the payload bytes. An undecodable payload gives NULL record
+    ``columns`` names the record columns a job needs, all 64 by default.
+    Every payload is parsed whole, so the choice does not change which ones
+    are undecodable; building the columns is what takes the time. ``keep``
+    names envelope columns passed through unchanged; ``keep_value`` also
+    passes the payload bytes. An undecodable payload gives NULL record
     columns and a non-empty error text; an empty payload is a valid record
     with every field absent.
     """
     ship_package(envelopes.sparkSession)
     passed = [*keep, "value"] if keep_value else list(keep)
     in_fields = {f.name: f for f in envelopes.schema.fields}
+    fields = [f for f in VIEW_FIELDS if columns is None or f[1] in columns]
+    read = {name for _, name, _ in fields}
     out_schema = T.StructType(
         [in_fields[c] for c in passed]
         + [T.StructField(ERROR, T.StringType(), True)]
-        + list(VIEW_TYPE.fields)
+        + [f for f in VIEW_TYPE.fields if f.name in read]
     )
     names = [f.name for f in out_schema.fields]
 
     def decode(batches):
         for batch in batches:
-            records, errors = wire.decode_batch(batch.column("value"))
+            records, errors = wire.decode_batch(batch.column("value"), fields)
             cols = [batch.column(c) for c in passed] + [errors] + records.flatten()
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return envelopes.select(*dict.fromkeys([*keep, "value"])).mapInArrow(decode, out_schema)
 
 
-def decode_views(envelopes: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
+def decode_views(
+    envelopes: DataFrame, keep: Sequence[str] = ENVELOPE, columns: Collection[str] | None = None
+) -> DataFrame:
     """The decodable messages as page-view rows: envelope plus record columns."""
-    decoded = decode_payloads(envelopes, keep)
+    decoded = decode_payloads(envelopes, keep, columns=columns)
     return decoded.filter(F.col(ERROR).isNull()).drop(ERROR)
 
 
 def payload_quarantine(envelopes: DataFrame) -> DataFrame:
     """Every message whose payload does not decode, with its bytes and the error text."""
-    decoded = decode_payloads(envelopes, keep=ENVELOPE, keep_value=True)
+    decoded = decode_payloads(envelopes, keep=ENVELOPE, keep_value=True, columns=())
     return decoded.filter(F.col(ERROR).isNotNull()).select(
         *ENVELOPE, "value", F.col(ERROR).alias("error")
     )

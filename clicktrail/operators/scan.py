@@ -313,3 +313,39 @@ def ordered_scan(
     produced |= {f"{prefix}prev_{c}" for c in previous}
     helpers = [c for c in out.columns if c.startswith("_") and c != BLOCK and c not in produced and c not in rows.columns]
     return out.drop(*helpers)
+
+
+def last_so_far(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, Column],
+    backwards: bool = False,
+    including: bool = False,
+) -> DataFrame:
+    """Adds, for each of ``values``, its last non-NULL value among the rows before a row of its key.
+
+    ``including`` lets the row itself count; ``backwards`` looks at the rows
+    after it and takes the nearest. ``rows`` must carry the block column (see
+    ``assign_blocks``). As in ``ordered_scan``, a block is looked through
+    alone; for keys of several blocks, what each block hands on goes through
+    one summary row per block.
+    """
+    keys = list(keys)
+    turned = [F.col(c).desc() if backwards else F.col(c).asc() for c in order]
+    inside = Window.partitionBy(*keys, BLOCK).orderBy(*turned)
+    inside = inside.rowsBetween(Window.unboundedPreceding, 0 if including else -1)
+
+    def found(part: DataFrame) -> DataFrame:
+        return part.select("*", *[F.last(v, ignorenulls=True).over(inside).alias(n) for n, v in values.items()])
+
+    split = rows.filter(F.col(SPLIT))
+    place = F.struct(*order)
+    latest = F.min_by if backwards else F.max_by
+    summary = split.groupBy(*keys, BLOCK).agg(*[latest(v, F.when(v.isNotNull(), place)).alias(n) for n, v in values.items()])
+    block = F.col(BLOCK).desc() if backwards else F.col(BLOCK).asc()
+    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, BLOCK, *[F.last(n, ignorenulls=True).over(before).alias(f"_c_{n}") for n in values])
+    joined = found(split).join(carried.repartition(keys[0], BLOCK), [*keys, BLOCK])
+    joined = joined.withColumns({n: F.coalesce(n, f"_c_{n}") for n in values}).drop(*[f"_c_{n}" for n in values])
+    return found(rows.filter(~F.col(SPLIT))).unionByName(joined)

@@ -108,16 +108,19 @@ def releasing_kept_rows():
 
 
 def with_visits(
-    rows: DataFrame, gap_ms: int = GAP_MS, ids: Sequence[str] = MESSAGE_ID
+    rows: DataFrame,
+    gap_ms: int = GAP_MS,
+    ids: Sequence[str] = MESSAGE_ID,
+    refer: Sequence[str] = tuple(REFERRER_FIELDS),
 ) -> DataFrame:
     """Adds the visit labels, the landing flag and the referrer to sequenced views.
 
     Adds ``visit_no`` (0-based per device and session key), ``visit_start_ms``,
-    ``is_landing_page`` and ``refer_page_id``, ``refer_page_type``,
-    ``refer_page_param``, ``refer_tab_page_id``.
+    ``is_landing_page`` and a ``refer_`` column for each page field in
+    ``refer``; ``rows`` must carry these fields.
     """
     order = ["event_ms", *ids]
-    previous = ["event_ms", *REFERRER_FIELDS]
+    previous = ["event_ms", *refer]
     scanned = ordered_scan(
         rows,
         keys=["mid", "session_key"],
@@ -133,6 +136,7 @@ def with_visits(
             F.coalesce(F.col(f"_v_prev_{c}"), F.lit(default))
         ).cast("bigint" if c == "page_id" else "string")
         for c, default in REFERRER_FIELDS.items()
+        if c in refer
     }
     out = scanned.withColumns(
         {

@@ -9,11 +9,11 @@ caller can cache or write it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import utc_day
-from clicktrail.operators import clean, ordering, paths, reports, sessions
+from clicktrail.operators import clean, ordering, paths, purchases, reports, sessions
 from clicktrail.operators.clean import DEFAULT_APP, MESSAGE_ID, unique_messages
 from clicktrail.operators.scan import SplitPolicy
 from clicktrail.schema import VIEW_COLUMNS
@@ -81,6 +81,9 @@ def future_clock_views(spark: SparkSession, root: str, app: str = DEFAULT_APP) -
 
 # Visits and device runs -----------------------------------------------------
 
+# All page fields that a view hands on as referrer.
+REFERRER = tuple(sessions.REFERRER_FIELDS)
+
 
 def visits(
     spark: SparkSession,
@@ -89,37 +92,45 @@ def visits(
     gap_ms: int = sessions.GAP_MS,
     app: str = DEFAULT_APP,
     policy: SplitPolicy = SplitPolicy(),
+    refer=(),
+    derived: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Eligible views labelled with visit, landing flag and referrer.
+    """Eligible views labelled with visit and landing flag.
 
-    ``columns`` are extra record columns to carry along through the scan; see
-    ``with_record_columns`` for wide ones.
+    ``refer`` names the page fields to take from the view before, as
+    ``refer_`` columns. ``columns`` are extra record columns to carry along
+    through the scan, ``derived`` ones computed from the record; see
+    ``with_record_columns`` for wide ones. The scan reads and keeps nothing else.
     """
-    cols = list(dict.fromkeys([*sessions.REFERRER_FIELDS, *columns]))
+    derived = derived or {}
+    cols = list(dict.fromkeys([*refer, *columns, *derived]))
     rows = sessions.sequenced_views(
-        page_views(spark, root), blocked_devices(spark, root), cols, app=app, policy=policy
+        page_views(spark, root).withColumns(derived), blocked_devices(spark, root), cols, app=app, policy=policy
     )
-    return sessions.with_visits(rows, gap_ms)
+    return sessions.with_visits(rows, gap_ms, refer=refer)
 
 
 def with_record_columns(spark: SparkSession, root: str, labelled: DataFrame, columns) -> DataFrame:
-    """Attaches record columns to labelled views by message id.
+    """Attaches record columns to labelled eligible views by message id.
 
     The ordered scans shuffle and sort their rows several times; wide
     columns (the whole record, long page parameters, attribution) are better
     left out of them and joined once at the end: one shuffle of the wide
-    rows by message id, which also removes repeated copies of a message.
+    rows by message id, which also removes repeated copies of a message. The
+    eligibility rules go first, so no other view is shuffled.
     """
     extra = [c for c in columns if c not in labelled.columns]
     if not extra:
         return labelled
-    wide = unique_messages(page_views(spark, root).select(*MESSAGE_ID, *extra))
+    keys = [c for c in ("app_name", "mid") if c not in extra]
+    views = page_views(spark, root).select(*MESSAGE_ID, *keys, *extra)
+    wide = unique_messages(clean.eligible(views, blocked_devices(spark, root)).drop(*keys))
     return labelled.join(wide, list(MESSAGE_ID))
 
 
 def enrich_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every eligible landed view, untouched, plus its referrer and landing flag."""
-    enriched = with_record_columns(spark, root, visits(spark, root), VIEW_COLUMNS)
+    enriched = with_record_columns(spark, root, visits(spark, root, refer=REFERRER), VIEW_COLUMNS)
     return enriched.select(
         *MESSAGE_ID,
         *VIEW_COLUMNS,
@@ -133,7 +144,7 @@ def enrich_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def referrer(spark: SparkSession, root: str) -> DataFrame:
     """The page that led to each eligible view within its visit."""
-    return visits(spark, root).select(
+    return visits(spark, root, refer=REFERRER).select(
         *MESSAGE_ID, "refer_page_id", "refer_page_type", "refer_page_param", "refer_tab_page_id"
     )
 
@@ -195,12 +206,16 @@ def enriched_paths(
     gap_ms: int = sessions.GAP_MS,
     cap: int = paths.TRACE_CAP,
     policy: SplitPolicy = SplitPolicy(),
+    refer=("page_id",),
 ) -> DataFrame:
     """Eligible views with visit, referrer, device run, trace and path labels.
 
+    ``refer`` names the referrer fields to keep; paths need ``page_id``.
+
     Both ordered scans run over the same (device, block) partitioning.
     """
-    labelled = sessions.with_device_runs(visits(spark, root, columns, gap_ms, policy=policy), gap_ms)
+    labelled = visits(spark, root, columns, gap_ms, policy=policy, refer=refer)
+    labelled = sessions.with_device_runs(labelled, gap_ms)
     return paths.with_paths(paths.with_traces(labelled, cap))
 
 
@@ -223,7 +238,7 @@ def trace_steps(spark: SparkSession, root: str) -> DataFrame:
 
 def path_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per navigation path."""
-    return paths.path_summary(enriched_paths(spark, root))
+    return paths.path_summary(enriched_paths(spark, root, ["page_type"]))
 
 
 def device_run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -231,14 +246,19 @@ def device_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return paths.device_run_summary(enriched_paths(spark, root))
 
 
+def path_routes(spark: SparkSession, root: str, policy: SplitPolicy = SplitPolicy()) -> DataFrame:
+    """Every distinct sequence of page types that a path follows, and how often."""
+    return paths.path_routes(enriched_paths(spark, root, ["page_type"], policy=policy))
+
+
 def goods_path_origin(spark: SparkSession, root: str) -> DataFrame:
     """For each product view, the first page of its path."""
-    return paths.goods_path_origin(enriched_paths(spark, root, ["goods_id", "page_origin"]))
+    return paths.goods_path_origin(enriched_paths(spark, root, ["goods_id", "page_type", "page_origin"]))
 
 
 def path_levels(spark: SparkSession, root: str) -> DataFrame:
     """Each path step with its page level and back-navigation flag."""
-    return paths.path_levels(enriched_paths(spark, root))
+    return paths.path_levels(enriched_paths(spark, root, ["page_type", "page_param"]))
 
 
 def trace_source_dims(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +271,7 @@ def trace_source_dims(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per visit: size, duration, landing and exit page types, product views."""
-    return reports.visit_summary(visits(spark, root, ["goods_id"]))
+    return reports.visit_summary(visits(spark, root, ["page_type", "goods_id"]))
 
 
 def exit_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -261,17 +281,17 @@ def exit_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_page_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landings and distinct devices per UTC day and landing page type."""
-    return reports.landing_page_counts(visits(spark, root))
+    return reports.landing_page_counts(visits(spark, root, ["page_type"]))
 
 
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often each page type follows each other within a visit."""
-    return reports.page_transitions(visits(spark, root))
+    return reports.page_transitions(visits(spark, root, refer=["page_type"]))
 
 
 def parent_page_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per app version, agreement of the client's previous-page field with the referrer."""
-    return reports.parent_page_agreement(visits(spark, root, ["app_version", "parent_page"]))
+    return reports.parent_page_agreement(visits(spark, root, ["app_version", "parent_page"], refer=["page_type"]))
 
 
 def approx_visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -279,6 +299,20 @@ def approx_visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame
     return reports.visit_duration_quantiles(visit_summary(spark, root))
 
 
+def brand_source_report(spark: SparkSession, root: str, policy: SplitPolicy = SplitPolicy()) -> DataFrame:
+    """Product views, visits and devices by brand and the source last named in the visit."""
+    labelled = visits(spark, root, ["brand_id", "goods_id"], policy=policy, derived={"source": purchases.source()})
+    return purchases.brand_sources(labelled)
+
+
+def purchase_funnel(
+    spark: SparkSession, root: str, stages=purchases.STAGES, policy: SplitPolicy = SplitPolicy()
+) -> DataFrame:
+    """How many visits and devices reach each stage of a purchase, by landing page type."""
+    progress = purchases.visit_progress(visits(spark, root, ["page_type"], policy=policy), stages)
+    return purchases.purchase_funnel(progress, stages)
+
+
 # Device reports ---------------------------------------------------------------
 
 

@@ -357,3 +357,99 @@ SELECT arg_min(partition, (timestamp, partition, "offset")) AS first_partition,
     count(*) AS copies, CAST(octet_length(value) AS INT) AS bytes
 FROM view_payloads GROUP BY value HAVING count(*) >= 2
 """
+
+PATH_ROUTES_SQL = f"""
+WITH {_PATHS},
+followed AS (
+    SELECT mid, list(coalesce(page_type, '') ORDER BY path_no) AS route
+    FROM paths GROUP BY mid, run_start_ms, trace_no, path_id
+)
+SELECT route, CAST(len(route) AS INT) AS steps, count(*) AS paths, count(DISTINCT mid) AS devices
+FROM followed GROUP BY route
+"""
+
+BRAND_SOURCE_REPORT_SQL = f"""
+WITH {_VISITS},
+credited AS (
+    SELECT *, last_value(CASE WHEN source_from IS NOT NULL THEN {{
+            'start': source_from.start, 'origin_type': source_from.origin_type, 'sub_type': source_from.sub_type
+        }} END IGNORE NULLS) OVER (
+            PARTITION BY mid, session_key, visit_start_ms ORDER BY event_ms, src_partition, src_offset
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+        ) AS credit
+    FROM visits
+)
+SELECT coalesce(brand_id, 0) AS brand_id, coalesce(credit.start, '') AS start,
+    coalesce(credit.origin_type, '') AS origin_type, coalesce(credit.sub_type, '') AS sub_type,
+    count(*) AS goods_views, count(DISTINCT (mid, session_key, visit_start_ms)) AS visits, count(DISTINCT mid) AS devices
+FROM credited WHERE goods_id IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+# Each stage is reached at the first view of its page type after the stage before.
+PURCHASE_FUNNEL_SQL = f"""
+WITH {_VISIT_SUMMARY},
+seen AS (
+    SELECT mid, session_key, visit_start_ms, page_type,
+        row_number() OVER (PARTITION BY mid, session_key, visit_start_ms ORDER BY event_ms, src_partition, src_offset) AS pos
+    FROM visits
+),
+s1 AS (
+    SELECT mid, session_key, visit_start_ms, min(pos) AS pos FROM seen WHERE page_type = 'page_goods_detail' GROUP BY ALL
+),
+s2 AS (
+    SELECT mid, session_key, visit_start_ms, min(v.pos) AS pos FROM seen v JOIN s1 s USING (mid, session_key, visit_start_ms)
+    WHERE v.page_type = 'page_cart' AND v.pos > s.pos GROUP BY ALL
+),
+s3 AS (
+    SELECT mid, session_key, visit_start_ms, min(v.pos) AS pos FROM seen v JOIN s2 s USING (mid, session_key, visit_start_ms)
+    WHERE v.page_type = 'page_checkout' AND v.pos > s.pos GROUP BY ALL
+),
+s4 AS (
+    SELECT mid, session_key, visit_start_ms, min(v.pos) AS pos FROM seen v JOIN s3 s USING (mid, session_key, visit_start_ms)
+    WHERE v.page_type = 'page_pay_result' AND v.pos > s.pos GROUP BY ALL
+),
+reached AS (
+    SELECT 1 AS stage_no, * FROM s1 UNION ALL SELECT 2, * FROM s2 UNION ALL SELECT 3, * FROM s3 UNION ALL SELECT 4, * FROM s4
+),
+stages AS (
+    SELECT * FROM (VALUES (1, 'page_goods_detail'), (2, 'page_cart'), (3, 'page_checkout'), (4, 'page_pay_result')) t(stage_no, page_type)
+)
+SELECT vs.landing_page_type, stages.stage_no, stages.page_type, count(r.mid) AS visits, count(DISTINCT r.mid) AS devices
+FROM vs CROSS JOIN stages LEFT JOIN reached r USING (mid, session_key, visit_start_ms, stage_no)
+GROUP BY ALL
+"""
+
+# The referrers over the views of all hours up to each run, and where they change.
+HOURLY_ENRICHMENT_SQL = f"""
+WITH {_MESSAGES},
+hours AS (SELECT DISTINCT date_trunc('hour', ingest_time) AS run_hour FROM page_views),
+seen AS (
+    SELECT run_hour, el.* FROM hours JOIN el ON ingest_time < run_hour + INTERVAL 1 HOUR
+),
+before AS (
+    SELECT *, lag(event_ms) OVER w AS p_ms, lag(page_id) OVER w AS p_page_id, lag(page_type) OVER w AS p_page_type,
+        lag(page_param) OVER w AS p_page_param, lag(tab_page_id) OVER w AS p_tab_page_id
+    FROM seen
+    WINDOW w AS (PARTITION BY run_hour, mid, session_key ORDER BY event_ms, src_partition, src_offset)
+),
+flagged AS (SELECT *, (p_ms IS NULL OR event_ms - p_ms > 3600000) AS is_landing_page FROM before),
+valued AS (
+    SELECT run_hour, src_partition, src_offset, {{
+        'page_id': CASE WHEN is_landing_page THEN 0 ELSE coalesce(p_page_id, 0) END,
+        'page_type': CASE WHEN is_landing_page THEN '' ELSE coalesce(p_page_type, '') END,
+        'page_param': CASE WHEN is_landing_page THEN '' ELSE coalesce(p_page_param, '') END,
+        'tab_page_id': CASE WHEN is_landing_page THEN '' ELSE coalesce(p_tab_page_id, '') END,
+        'is_landing_page': is_landing_page
+    }} AS v
+    FROM flagged
+),
+changed AS (
+    SELECT * FROM valued
+    QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY src_partition, src_offset ORDER BY run_hour)
+)
+SELECT CAST(run_hour AS TIMESTAMP) AS run_hour, src_partition, src_offset,
+    CAST(row_number() OVER (PARTITION BY src_partition, src_offset ORDER BY run_hour) - 1 AS INT) AS revision,
+    v.page_id AS refer_page_id, v.page_type AS refer_page_type, v.page_param AS refer_page_param,
+    v.tab_page_id AS refer_tab_page_id, v.is_landing_page AS is_landing_page
+FROM changed
+"""

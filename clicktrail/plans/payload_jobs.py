@@ -59,9 +59,10 @@ def labelled_payload_views(
     spark: SparkSession, root: str, columns=(), gap_ms: int = sessions.GAP_MS
 ) -> DataFrame:
     """Decodable, eligible messages with visit labels and referrer; order (event_ms, partition, offset)."""
-    decoded = payloads.decode_payloads(view_payloads(spark, root), keep=("partition", "offset", "timestamp"), keep_value=True)
-    decoded = decoded.filter(F.col(payloads.ERROR).isNull())
     cols = list(dict.fromkeys([*sessions.REFERRER_FIELDS, *columns]))
+    decoded = payloads.decode_views(
+        view_payloads(spark, root), columns=["app_name", "mid", "session_id", "page_start_time", *cols]
+    )
     rows = sessions.sequenced_views(
         decoded, batch.blocked_devices(spark, root), cols, arrival="timestamp", ids=PAYLOAD_ID
     )
@@ -95,7 +96,7 @@ def enrich_payload_backfill_table(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_enriched_views(spark: SparkSession, root: str) -> DataFrame:
     """Enriched landed views as enriched-record payloads."""
-    labelled = batch.visits(spark, root)
+    labelled = batch.visits(spark, root, refer=batch.REFERRER)
     return payloads.encode_enriched_views(batch.with_record_columns(spark, root, labelled, VIEW_COLUMNS))
 
 
@@ -124,8 +125,7 @@ def encode_trace_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def eligible_payload_views(spark: SparkSession, root: str) -> DataFrame:
     """Every eligible decodable message (repeated values included) with its event time."""
-    decoded = payloads.decode_views(view_payloads(spark, root))
-    narrow = decoded.select("partition", "offset", "timestamp", "app_name", "mid", "page_start_time")
+    narrow = payloads.decode_views(view_payloads(spark, root), columns=["app_name", "mid", "page_start_time"])
     kept = clean.eligible(narrow, batch.blocked_devices(spark, root))
     return kept.withColumn("event_ms", capped_event_ms("page_start_time", "timestamp"))
 

@@ -13,11 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import paths, payloads
+from clicktrail.operators import paths
 from clicktrail.plans import batch
 from clicktrail.sources.tables import stream_location
 from clicktrail.sources.workspace import run_folder
-from clicktrail.streaming import replay, source, views
+from clicktrail.streaming import live, replay, source, views
 from clicktrail.streaming.views import STEP_CARRY
 
 
@@ -132,11 +132,32 @@ def device_ends_stream(spark: SparkSession, root: str) -> DataFrame:
 def enrich_stream(spark: SparkSession, root: str) -> DataFrame:
     """The continuous enrichment: each kept view as an enriched payload (original bytes under tag 1)."""
 
-    def build(s):
-        labelled = views.sequence_devices(_eligible(spark, root, s, [*_PAGE, "value"]), carry=["value"])
-        return payloads.encode_enriched_payloads(labelled, ("partition", "offset"))
+    blocked = batch.blocked_devices(spark, root)
+    return _replay(
+        spark, root, "enrich_stream", lambda s: live.enriched_payloads(s, blocked), ["partition", "offset", "value"]
+    )
+
+
+def live_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """What both sinks of the live enrichment hold once the stored topic has been read to its end."""
+    work = run_folder(spark, "live_enrichment")
+    sinks = {name: live.Sink(os.path.join(work, name)) for name in ("enriched", "quarantine")}
+    path, options = stream_location(spark, root, "view_payloads")
+    blocked = batch.blocked_devices(spark, root)
+
+    def start(messages: DataFrame):
+        return live.start_live_enrichment(messages, blocked, os.path.join(work, "checkpoints"), **sinks, available_now=True)
+
+    replay.play_to_end(spark, path, start, work, options=options)
+    return delivered(spark, **sinks)
+
 
-    return _replay(spark, root, "enrich_stream", build, ["partition", "offset", "value"])
+def delivered(spark: SparkSession, enriched: live.Sink, quarantine: live.Sink) -> DataFrame:
+    """The messages in both folder sinks, one row each, with the sink and the error if any."""
+    good, bad = (spark.read.format(s.fmt).load(s.target) for s in (enriched, quarantine))
+    good = good.filter(F.col("partition") != -1).withColumn("error", F.lit(None).cast("string"))
+    columns = lambda rows, name: rows.select("partition", "offset", F.lit(name).alias("sink"), "value", "error")
+    return columns(good, "enriched").unionByName(columns(bad, "quarantine"))
 
 
 # Path-step columns of the stream output, in the path-step layout.

@@ -45,6 +45,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders of ``path`` that Spark has finished writing, by name."""
+    files, found = _file_system(spark, path)
+    if not files.exists(found):
+        return []
+    names = sorted(status.getPath().getName() for status in files.listStatus(found) if status.isDirectory())
+    folders = [os.path.join(path, name) for name in names]
+    return [f for f in folders if path_exists(spark, os.path.join(f, "_SUCCESS"))]
+
+
 def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, dict]:
     """Path and options for reading table ``name`` under ``root`` as a file stream.
 

@@ -19,10 +19,11 @@ it again is an error.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.functions import wire
 from clicktrail.operators.clean import DEFAULT_APP
@@ -49,24 +50,22 @@ def _write_marker(spark: SparkSession, folder: str, n: int, app: str) -> None:
     df.coalesce(1).write.mode("append").parquet(folder)
 
 
-def replay_to_end(
+def play_to_end(
     spark: SparkSession,
     source: str,
-    build: Callable[[DataFrame], DataFrame],
+    start: Callable[[DataFrame], Sequence[StreamingQuery]],
     work: str,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     app: str = DEFAULT_APP,
-) -> DataFrame:
-    """Runs ``build`` over the messages in ``source`` until everything is emitted.
+) -> None:
+    """Runs the queries that ``start`` makes of the messages in ``source`` until everything is emitted.
 
-    ``build`` turns the envelope stream into the output stream, which must
-    carry ``mid`` or ``partition`` so marker rows can be removed; the output goes to ``work/out`` as Parquet with its
-    checkpoint in ``work/checkpoint``. Returns the sink as a batch DataFrame.
+    ``start`` is called three times with the envelope stream and must go on
+    from the same checkpoints; it starts queries that end with their input.
+    Sinks may hold rows of the markers: partition -1, device ``END_DEVICE``.
     """
     markers = os.path.join(work, "markers")
-    out = os.path.join(work, "out")
-    checkpoint = os.path.join(work, "checkpoint")
     finished = os.path.join(work, "finished")
     if path_exists(spark, finished):
         raise ValueError(f"the replay in {work} has ended: views added since would count as late; use a new folder")
@@ -75,13 +74,34 @@ def replay_to_end(
     stream = read_view_stream(spark, source, fmt, options).unionByName(
         read_view_stream(spark, markers, "parquet")
     )
-    result = build(stream)
     for n in range(len(_MARKER_MS) + 1):
-        query = write_stream(result, out, checkpoint, available_now=True)
-        query.awaitTermination()
+        for query in start(stream):
+            query.awaitTermination()
         if n < len(_MARKER_MS):
             _write_marker(spark, markers, n, app)
     spark.createDataFrame([], ENVELOPE_TYPE).write.parquet(finished)
+
+
+def replay_to_end(
+    spark: SparkSession,
+    source: str,
+    build: Callable[[DataFrame], DataFrame],
+    work: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    app: str = DEFAULT_APP,
+) -> DataFrame:
+    """Runs ``build`` over the messages in ``source`` until everything is emitted.
+
+    ``build`` turns the envelope stream into the output stream, which must
+    carry ``mid`` or ``partition`` so marker rows can be removed; the output goes to ``work/out`` as Parquet with its
+    checkpoint in ``work/checkpoint``. Returns the sink as a batch DataFrame.
+    """
+    out = os.path.join(work, "out")
+    checkpoint = os.path.join(work, "checkpoint")
+    play_to_end(
+        spark, source, lambda stream: [write_stream(build(stream), out, checkpoint, available_now=True)], work, fmt, options, app
+    )
     written = spark.read.parquet(out)
     if "mid" in written.columns:
         return written.filter(F.col("mid") != F.lit(END_DEVICE))

@@ -72,7 +72,10 @@ def eligible_view_stream(
     ``close_time`` (the end of the view's tumbling window, as a timestamp).
     Undecodable payloads are left out here; ``payload_quarantine`` keeps them.
     """
-    decoded = payloads.decode_payloads(envelopes, keep=("partition", "offset", "timestamp"), keep_value=True)
+    record = {"app_name", "mid", "session_id", "page_start_time", "source_from", *columns}
+    if not any(c.startswith("source_from") for c in columns):
+        record.remove("source_from")
+    decoded = payloads.decode_payloads(envelopes, keep_value=True, columns=record)
     decoded = decoded.filter(F.col(payloads.ERROR).isNull())
     if any(c.startswith("source_from_") for c in columns):
         decoded = decoded.select(

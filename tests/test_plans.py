@@ -17,7 +17,13 @@ def test_eligibility_filter_reaches_the_scan(spark):
     assert scans
     for line in scans:
         assert "app_name" in line and "PushedFilters" in line and "EqualTo(app_name" in line
-        assert "page_param" not in line.split("ReadSchema")[-1] or "page_param" in line
+        assert "page_param" not in line.split("ReadSchema")[-1]
+
+
+def test_wide_columns_are_read_for_eligible_views_only(spark):
+    plan = _plan(batch.enrich_backfill(spark, data_dir("sf0.01")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "user_agent" in line.split("ReadSchema")[-1]]
+    assert scans and all("EqualTo(app_name" in line for line in scans)
 
 
 def test_labels_read_only_needed_columns(spark):

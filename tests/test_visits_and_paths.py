@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators import paths, sessions
+from clicktrail.operators import paths, purchases, sessions
 from clicktrail.operators.scan import SplitPolicy
 from clicktrail.plans import batch, batch_sql
 from clicktrail.schema import BLOCKED_DEVICES_TYPE, PAGE_VIEWS_TYPE
@@ -130,7 +130,7 @@ def test_split_devices_match_reference(spark, min_split_rows, block_ms, block_ro
     # scanned whole, so both branches of the scan meet in one result.
     root = data_dir("sf0.01")
     policy = SplitPolicy(min_split_rows=min_split_rows, block_ms=block_ms, block_rows=block_rows)
-    lab = batch.enriched_paths(spark, root, policy=policy)
+    lab = batch.enriched_paths(spark, root, policy=policy, refer=batch.REFERRER)
     cols = ["src_partition", "src_offset", "mid", "run_start_ms", "trace_no", "path_id", "path_no"]
     assert spark_rows(lab.select(*cols)) == duck_rows(duck(root), batch_sql.PATH_IDS_SQL)
     ref = ["src_partition", "src_offset", "refer_page_id", "refer_page_type", "refer_page_param", "refer_tab_page_id"]
@@ -153,3 +153,31 @@ def test_split_reorder_matches_reference(spark, min_split_rows, block_ms, block_
     policy = SplitPolicy(min_split_rows=min_split_rows, block_ms=block_ms, block_rows=block_rows)
     got = batch.reorder_views(spark, root, policy=policy)
     assert spark_rows(got) == duck_rows(duck(root), batch_sql.REORDER_VIEWS_SQL)
+
+
+SPLITS = [SplitPolicy(min_split_rows=0, block_ms=60_000), SplitPolicy(min_split_rows=0, block_ms=3_600_000, block_rows=3)]
+
+
+@pytest.mark.parametrize("policy", SPLITS, ids=["time-split", "row-split"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (batch.brand_source_report, batch_sql.BRAND_SOURCE_REPORT_SQL),
+        (batch.purchase_funnel, batch_sql.PURCHASE_FUNNEL_SQL),
+        (batch.path_routes, batch_sql.PATH_ROUTES_SQL),
+    ],
+    ids=["sources", "funnel", "routes"],
+)
+def test_reports_do_not_depend_on_how_devices_are_split(spark, sf_dir, job, sql, policy):
+    assert spark_rows(job(spark, sf_dir, policy=policy)) == duck_rows(duck(sf_dir), sql)
+
+
+def test_funnel_follows_the_order_of_the_stages(spark):
+    # Page types of one visit in order, and how many of the stages a, b, a it reaches.
+    cases = {"aba": 3, "baab": 2, "bb": 0, "abba": 3, "aab": 2, "xaxbxxa": 3}
+    for pages, reached in cases.items():
+        hits = F.array(*[F.struct(F.lit(p).alias("page_type")) for p in pages])
+        cut = len(pages) // 2
+        halves = [purchases.stage_steps(F.slice(hits, *part), ["a", "b", "a"]) for part in ((1, cut), (cut + 1, len(pages)))]
+        whole, first, second = spark.range(1).select(purchases.stage_steps(hits, ["a", "b", "a"]), *halves).first()
+        assert whole[0] == second[first[0]] == reached
