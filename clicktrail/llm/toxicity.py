@@ -6,11 +6,11 @@ these come from models that have not seen the document (out-of-fold), so a
 later model learns to trust them only as far as they can be trusted.
 
 A document's features are the words it holds and their beginnings of four and
-five letters, which also catch new endings of a known stem. Which of them tell
-the categories apart is counted over all labelled documents; the ``PER_LABEL``
-strongest of each category are kept. The small regressions are fitted on at
-most ``MAX_TRAINED`` labelled documents, chosen by a hash of their id. Every
-document is scored, over its whole text.
+five letters, which also catch new endings of a known stem. The models learn
+from at most ``MAX_TRAINED`` labelled documents, chosen by a hash of their id
+before any text is read: on these the ``PER_LABEL`` features that best tell each
+category apart are found and the small regressions fitted. Every document is
+scored, over its whole text.
 
 Odd rows: a NULL or empty text has no features and gets the models' base rate.
 A label that is NULL counts as 0. Labelled ids without a document are ignored;
@@ -150,10 +150,21 @@ class KnownFeatures(dict):
         return x
 
 
+def training_marks(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int) -> DataFrame:
+    """The labels of at most ``most`` documents, those with the smallest hashes of their ids."""
+    marks = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in categories]
+    order = F.xxhash64("doc_id")
+    known = labels.select("doc_id", *marks).join(docs.select("doc_id"), "doc_id", "left_semi")
+    # A hash below this limit has about twice the rows that are wanted, so the exact cut sorts few rows.
+    limit = -(1 << 63) + min((1 << 64) - 1, (2 * most + 1000) * (1 << 64) // max(known.count(), 1))
+    return known.filter(order <= F.lit(limit)).orderBy(order, "doc_id").limit(most)
+
+
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> tuple[list[str], list[np.ndarray]]:
     """The kept features and the chain of models."""
-    marks = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in categories]
-    labelled = written(docs.select("doc_id", "text").join(labels.select("doc_id", *marks), "doc_id"), "labelled-documents")
+    chosen = F.broadcast(written(training_marks(docs, labels, categories, MAX_TRAINED), "training-marks"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    labelled = written(texts, "labelled-documents")
     totals = labelled.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first().asDict()
     if not totals["n"]:
         return [], []
@@ -167,9 +178,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> tupl
             held = pa.array([np.flatnonzero(r).astype(np.int32) for r in x], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([held, *[batch.column(c) for c in categories]], names=["held", *categories])
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINED).select("text", *categories)
     kinds = ", ".join(f"{c} long" for c in categories)
-    table = sample.mapInArrow(rows, f"held array<int>, {kinds}").toArrow()  # at most MAX_TRAINED short rows
+    found = labelled.select("text", *categories).mapInArrow(rows, f"held array<int>, {kinds}")
+    table = found.toArrow()  # short rows, one for each training document
     x = np.zeros((table.num_rows, len(features)), np.float32)
     for i, held in enumerate(table.column("held").to_pylist()):
         x[i, held] = 1
