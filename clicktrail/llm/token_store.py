@@ -106,7 +106,8 @@ class WordIds(dict):
     space have None: their texts are encoded whole.
     """
 
-    limit = 500_000
+    limit = 200_000
+    longest = 64  # longer words seldom come twice
     marks = ".,;:!?"
     letters = _byte_letters()
 
@@ -125,7 +126,8 @@ class WordIds(dict):
             found = self[word[:-1]] + self.mark_ids[word[-1]]
         else:
             found = None if not word or word[0].isspace() else self.encode(" " + word)
-        self[word] = found
+        if len(word) <= self.longest:
+            self[word] = found
         return found
 
 
@@ -133,7 +135,7 @@ _ENCODERS: dict[int, tuple] = {}
 
 
 def encoder(description: str) -> tuple:
-    """(encode a text to packed ids, bytes per id), kept for the life of the worker."""
+    """(encode a text to packed ids, bytes per id, forget the words seen), kept for the life of the worker."""
     key = hash(description)
     if key not in _ENCODERS:
         from tokenizers import Tokenizer
@@ -155,7 +157,7 @@ def encoder(description: str) -> tuple:
             except TypeError:
                 return whole(text)
 
-        _ENCODERS[key] = (encode if by_words else whole, width)
+        _ENCODERS[key] = (encode if by_words else whole, width, ids.clear)
     return _ENCODERS[key]
 
 
@@ -168,10 +170,11 @@ def token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_ids: i
     def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, width = encoder(description.value)
+        encode, width, forget = encoder(description.value)
         end = end_id.to_bytes(width, "little")
         shard, block, first = TaskContext.get().partitionId(), 0, 0
         names, parts, sizes, held = [], [], [], 0
+        last, ids = None, b""
 
         def row() -> pa.RecordBatch:
             known = [x for x in names if x is not None]
@@ -193,7 +196,9 @@ def token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_ids: i
 
         for batch in batches:
             for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encode(text.as_py() or "") + end
+                text = text.as_py() or ""
+                if text != last:  # copies of a document stand side by side
+                    last, ids = text, encode(text) + end
                 names.append(name)
                 parts.append(ids)
                 sizes.append(len(ids) // width)
@@ -204,6 +209,8 @@ def token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_ids: i
                     names, parts, sizes, held = [], [], [], 0
         if names:
             yield row()
+        forget()  # the worker lives on and takes tasks of other jobs
+        pa.default_memory_pool().release_unused()
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
     return ordered.sortWithinPartitions("doc_id", "text").mapInArrow(block_rows, BLOCKS)
