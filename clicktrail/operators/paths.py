@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.operators.clean import MESSAGE_ID
+from clicktrail.operators.clean import MESSAGE_ID, checked_broadcast
 from clicktrail.operators.scan import ordered_scan
 from clicktrail.schema import SOURCE_FROM_FIELDS
 
 # Path state is restarted after this many steps.
 TRACE_CAP = 3000
 
+# A list of activities is broadcast up to this length.
+MAX_ACTIVITIES = 100_000
+
 # Record columns a path step copies from its view.
 STEP_COLUMNS = [
     "session_id",
@@ -274,15 +277,16 @@ def path_levels(paths: DataFrame) -> DataFrame:
 # Source dimensions ----------------------------------------------------------------
 
 
-def trace_source_dims(paths: DataFrame) -> DataFrame:
-    """Each path step with source dimensions from the attribution in force.
+def trace_source_dims(paths: DataFrame, activities: DataFrame) -> DataFrame:
+    """Each path step with source dimensions and activity from the attribution in force.
 
     The client sends ``source_from`` mostly on a visit's first view, so the
     attribution in force for a step is the latest non-NULL one of its path up
     to it. The dimensions read it from broad to narrow: the channel
     (``channel_name``, else ``channel_id``), the kind of origin
-    (``origin_type``) and its sub-kind (``sub_type``); the activity is the
-    attribution ``tag``. A path holds at most ``cap`` steps, so the window is
+    (``origin_type``) and its sub-kind (``sub_type``). ``activities`` gives the
+    activity's name by the attribution's ``wap_id``, compared exactly; an
+    unlisted id has none. A path holds at most ``cap`` steps, so the window is
     bounded.
     """
     w = (
@@ -291,7 +295,9 @@ def trace_source_dims(paths: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     src = F.last(F.col("source_from"), ignorenulls=True).over(w)
-    with_src = paths.withColumn("_src", src)
+    names = activities.groupBy(F.col("wap_id").alias("_wap_id")).agg(F.min("activity_name").alias("activity_name"))
+    named = checked_broadcast(names, MAX_ACTIVITIES)
+    with_src = paths.withColumn("_src", src).join(named, F.col("_src.wap_id") == F.col("_wap_id"), "left")
     return with_src.select(
         "src_partition",
         "src_offset",
@@ -303,5 +309,5 @@ def trace_source_dims(paths: DataFrame) -> DataFrame:
         F.coalesce(F.col("_src.channel_name"), F.col("_src.channel_id")).alias("dim_fst_source"),
         F.col("_src.origin_type").alias("dim_sec_source"),
         F.col("_src.sub_type").alias("dim_thr_source"),
-        F.col("_src.tag").alias("activity_name"),
+        "activity_name",
     )

@@ -17,7 +17,7 @@ from clicktrail.operators import clean, ordering, paths, purchases, reports, ses
 from clicktrail.operators.clean import DEFAULT_APP, MESSAGE_ID, unique_messages
 from clicktrail.operators.scan import SplitPolicy
 from clicktrail.schema import VIEW_COLUMNS
-from clicktrail.sources.tables import read_blocked_devices, read_page_views, table_path
+from clicktrail.sources.tables import read_activities, read_blocked_devices, read_page_views, table_path
 
 
 def page_views(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +263,8 @@ def path_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_source_dims(spark: SparkSession, root: str) -> DataFrame:
     """Each path step with source dimensions and activity from the attribution in force."""
-    return paths.trace_source_dims(with_record_columns(spark, root, enriched_paths(spark, root), ["source_from"]))
+    steps = with_record_columns(spark, root, enriched_paths(spark, root), ["source_from"])
+    return paths.trace_source_dims(steps, read_activities(spark, table_path(root, "activities")))
 
 
 # Visit reports ----------------------------------------------------------------

@@ -453,3 +453,19 @@ SELECT CAST(run_hour AS TIMESTAMP) AS run_hour, src_partition, src_offset,
     v.tab_page_id AS refer_tab_page_id, v.is_landing_page AS is_landing_page
 FROM changed
 """
+
+# The attribution in force is the last one named in the path so far.
+TRACE_SOURCE_DIMS_SQL = f"""
+WITH {_PATHS},
+steps AS (
+    SELECT *, last_value(source_from IGNORE NULLS) OVER (
+        PARTITION BY mid, run_start_ms, trace_no, path_id ORDER BY path_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+    ) AS src
+    FROM paths
+)
+SELECT src_partition, src_offset, mid, run_start_ms, trace_no, path_id, path_no,
+    coalesce(src.channel_name, src.channel_id) AS dim_fst_source, src.origin_type AS dim_sec_source,
+    src.sub_type AS dim_thr_source, a.activity_name
+FROM steps LEFT JOIN activities a ON a.wap_id = src.wap_id
+"""

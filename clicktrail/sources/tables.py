@@ -34,6 +34,11 @@ def read_blocked_devices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKED_DEVICES_TYPE).parquet(path)
 
 
+def read_activities(spark: SparkSession, path: str) -> DataFrame:
+    """Names of topic and activity pages: wap_id (matched exactly) and activity_name."""
+    return spark.read.schema("wap_id string, activity_name string").parquet(path)
+
+
 def _file_system(spark: SparkSession, path: str):
     """Hadoop's view of ``path``, which may be a plain path or a URI of any store that Spark reads."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)

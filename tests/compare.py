@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("page_views", "blocked_devices", "view_payloads")
+TABLES = ("page_views", "blocked_devices", "view_payloads", "activities")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -41,6 +41,7 @@ CASES = [
     (batch.blocked_device_activity, batch_sql.BLOCKED_DEVICE_ACTIVITY_SQL),
     (batch.reorder_views, batch_sql.REORDER_VIEWS_SQL),
     (batch.latest_view, batch_sql.LATEST_VIEW_SQL),
+    (batch.trace_source_dims, batch_sql.TRACE_SOURCE_DIMS_SQL),
     (batch.path_routes, batch_sql.PATH_ROUTES_SQL),
     (batch.brand_source_report, batch_sql.BRAND_SOURCE_REPORT_SQL),
     (batch.purchase_funnel, batch_sql.PURCHASE_FUNNEL_SQL),
