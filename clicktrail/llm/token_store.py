@@ -106,7 +106,7 @@ class WordIds(dict):
     space have None: their texts are encoded whole.
     """
 
-    limit = 200_000
+    limit = 500_000
     longest = 64  # longer words seldom come twice
     marks = ".,;:!?"
     letters = _byte_letters()
