@@ -3,10 +3,11 @@
 A byte is removed when a string of ``LENGTH`` bytes covers it that also starts
 earlier: in a document with a smaller id, or further up in the same document.
 
-Every window of ``LENGTH`` bytes is filed under the least 8-byte hash inside it.
-Equal windows have the same one at the same distance, so they meet under one
-key wherever they stand. Neighbouring windows with the same least hash form a
-segment.
+Every window of ``LENGTH`` bytes is filed under the least hash of ``KEY_BYTES``
+bytes inside it. Equal windows have the same one at the same distance, so they
+meet under one key wherever they stand. Neighbouring windows with the same least
+hash form a segment. Keys span several words, since shorter strings stand in
+many texts that share no passage.
 
 1. Segments that equal an earlier one of their key are removed whole. Copies
    within one batch are settled before anything is shuffled.
@@ -43,6 +44,7 @@ from clicktrail.llm.shingles import _powers, mixed, text_bytes
 from clicktrail.llm.store import written
 
 LENGTH = 100
+KEY_BYTES = 40
 GRAM = 8
 STRETCH = 1 << 20
 SHARD_BYTES = 4 << 20
@@ -78,8 +80,10 @@ def find_segments(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.nda
         n = len(part) - LENGTH + 1
         if n <= 0:
             break
-        keys = mixed(grams(part))
-        place = least_of((keys[: len(part) - GRAM + 1] & ~_LOW) | np.arange(len(part) - GRAM + 1, dtype=np.uint64), LENGTH - GRAM + 1)
+        power, inverse = _powers(len(part))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES[part] * power[: len(part)], dtype=np.uint64)))
+        keys = mixed((sums[KEY_BYTES:] - sums[:-KEY_BYTES]) * inverse[: len(part) - KEY_BYTES + 1])
+        place = least_of((keys & ~_LOW) | np.arange(len(keys), dtype=np.uint64), LENGTH - KEY_BYTES + 1)
         place = (place & _LOW).astype(np.int64)
         whole = np.ones(n + 1, bool)
         whole[n] = False
@@ -92,8 +96,6 @@ def find_segments(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.nda
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
         if not len(first):
             continue
-        power, inverse = _powers(len(part))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES[part] * power[: len(part)], dtype=np.uint64)))
         hashes = mixed((sums[last + LENGTH] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
         row = np.searchsorted(bounds, first + at, "right") - 1
         yield row, first + at - bounds[row], last + at - bounds[row], keys[place[first]], hashes
