@@ -150,22 +150,25 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     Places are ranked by 8 bytes, then by twice as many in each round, until
     none are tied. A round sorts the tied places alone.
     """
-    rank = np.unique(grams(text), return_inverse=True)[1].astype(np.int64)
-    width, n = GRAM, len(text)
-    while True:
-        size = np.bincount(rank)
-        tied = np.flatnonzero(size[rank] > 1)
-        if not len(tied):
-            return np.argsort(rank)
-        ahead = np.zeros(n, np.int64)
-        ahead[: max(0, n - width)] = rank[width:] + 1
-        order = tied[np.lexsort((ahead[tied], rank[tied]))]
-        group = np.concatenate(([True], rank[order][1:] != rank[order][:-1]))
-        new = group | np.concatenate(([True], ahead[order][1:] != ahead[order][:-1]))
-        at = np.arange(len(order))
-        refined = (np.cumsum(size) - size)[rank]  # a group's ranks leave room for all its places
-        refined[order] += np.maximum.accumulate(np.where(new, at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
-        rank, width = refined, width * 2
+    n = len(text)
+    rank = np.zeros(n, np.int64)  # where the place's group begins in the order
+    tied, ahead, width = np.arange(n), grams(text), 0
+    while len(tied):
+        if width:
+            # Past the end the shorter suffix comes first, and all of these before the others.
+            ahead = np.where(tied + width < n, rank[np.minimum(tied + width, n - 1)] + 1, n - width - tied)
+            ahead += rank[tied] * (2 * n) + n
+        order = np.argsort(ahead)
+        tied, ahead = tied[order], ahead[order]
+        old = rank[tied]
+        new = np.concatenate(([True], ahead[1:] != ahead[:-1], [True]))
+        group = np.concatenate(([True], old[1:] != old[:-1]))
+        at = np.arange(len(tied))
+        rank[tied] = old + np.maximum.accumulate(np.where(new[:-1], at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
+        tied, width = tied[~(new[:-1] & new[1:])], width * 2 or GRAM
+    found = np.empty(n, np.int64)
+    found[rank] = np.arange(n)
+    return found
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -62,7 +62,7 @@ def test_odd_tables(spark):
     assert repeated_spans.remove_repeats(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("text", [b"banana", b"aaaaaaaaaaaaaaaaaaaaaaaa", b"abcabcabcabcabcabcabcx", bytes(range(256)) * 2])
+@pytest.mark.parametrize("text", [b"banana", b"aaaaaaaaaaaaaaaaaaaaaaaa", b"abcabcabcabcabcabcabcx", bytes(range(256)) * 2, b"\0a\0\0a" + bytes(20)])
 def test_suffix_order(text):
     order = repeated_spans.suffix_order(np.frombuffer(text, np.uint8))
     assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
