@@ -1,6 +1,6 @@
-"""What leads to a purchase: the source that a product view is credited to, and how far visits get.
+"""What leads to a purchase: the sources credited with views and payments, and how far visits get.
 
-Both reports need a visit's views in order. A visit can hold a large share of
+These reports need a visit's views in order. A visit can hold a large share of
 all views, so each is computed per block of the visit (see
 ``clicktrail.operators.scan``) and put together from one small row per block.
 """
@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.clean import MESSAGE_ID
 from clicktrail.operators.scan import BLOCK, last_so_far
+from clicktrail.sources.workspace import stored
 
 VISIT = ["mid", "session_key", "visit_start_ms"]
 SOURCE = ["start", "origin_type", "sub_type"]
@@ -21,6 +23,9 @@ SOURCE = ["start", "origin_type", "sub_type"]
 # The pages of a purchase, from the product to the payment.
 STAGES = ("page_goods_detail", "page_cart", "page_checkout", "page_pay_result")
 
+# Entry sources are a short list that the shop keeps.
+MAX_SOURCES = 2000
+
 
 def source(attribution: str = "source_from") -> Column:
     """The fields that name a source; NULL without attribution, a struct of NULLs with an empty one."""
@@ -97,3 +102,62 @@ def purchase_funnel(progress: DataFrame, stages: Sequence[str] = STAGES) -> Data
         for k, page in zip(n, stages, strict=True)
     ]
     return totals.select("landing_page_type", F.explode(F.array(*rows)).alias("s")).select("landing_page_type", "s.*")
+
+
+def source_moves(labelled: DataFrame, payment: str = STAGES[-1], ids: Sequence[str] = MESSAGE_ID) -> DataFrame:
+    """How often visits moved from one entry source to the next.
+
+    ``labelled`` carries page_type and ``touch``, the source that the view itself
+    names, if any. A visit walks through its touches up to its first payment.
+    The columns are came_from (NULL for the beginning), went_to (NULL for the
+    end), paid (at the end alone) and ``moves``.
+    """
+    place = ["event_ms", *ids]
+    pays = F.col("page_type") == payment
+    seen = {"came_from": F.col("touch"), "paid_before": F.when(pays, F.lit(True))}
+    walked = last_so_far(labelled, VISIT, place, seen).filter(F.col("paid_before").isNull() & (F.col("touch").isNotNull() | pays))
+    between = walked.filter("touch is not null").groupBy("came_from", F.col("touch").alias("went_to")).agg(F.count(F.lit(1)).alias("moves"))
+    last = F.max_by("touch", F.when(F.col("touch").isNotNull(), F.struct(*place)))
+    ends = walked.groupBy(*VISIT).agg(last.alias("came_from"), F.coalesce(F.max(pays), F.lit(False)).alias("paid"))
+    ends = ends.filter("came_from is not null").groupBy("came_from", "paid").agg(F.count(F.lit(1)).alias("moves"))
+    return between.unionByName(ends, allowMissingColumns=True)
+
+
+def source_credit(moves: DataFrame, max_sources: int = MAX_SOURCES) -> DataFrame:
+    """The paying visits shared out among the sources by how many payments would be lost without each.
+
+    Visits are taken as a Markov chain over their sources. A source's ``effect``
+    is the share of payments that pass through it: the chance that a visit ever
+    comes to the source, times the chance of a payment from there, over the
+    chance of a payment at all. Both come from the expected number of visits to
+    each state (the chain's fundamental matrix).
+
+    That matrix is solved on the driver. It has a row for each source and does
+    not grow with the views; a feed that names more than ``max_sources`` of them
+    is an error, as the field then holds something else than entry sources.
+    """
+    spark = moves.sparkSession
+    kept = stored(moves, "source-moves")
+    touches = kept.filter("went_to is not null").groupBy("went_to").agg(F.sum("moves").alias("touches"))
+    found = touches.limit(max_sources + 1).collect()
+    if len(found) > max_sources:
+        raise ValueError(f"more than {max_sources} entry sources")
+    at = {r.went_to: i for i, r in enumerate(found)}
+    onward, begin, paid = np.zeros((len(at), len(at))), np.zeros(len(at)), np.zeros(len(at))
+    leaving = np.array([r.touches for r in found], float)  # each touch is left once
+    for r in kept.toLocalIterator():
+        if r.came_from is None:
+            begin[at[r.went_to]] += r.moves
+        elif r.went_to is not None:
+            onward[at[r.came_from], at[r.went_to]] += r.moves
+        elif r.paid:
+            paid[at[r.came_from]] += r.moves
+    effect = credit = np.zeros(len(at))
+    if paid.sum():
+        times = np.linalg.inv(np.eye(len(at)) - onward / leaving[:, None])
+        start = begin / begin.sum()
+        pays = times @ (paid / leaving)
+        effect = (start @ times) / np.diag(times) * pays / (start @ pays)
+        credit = paid.sum() * effect / effect.sum()
+    rows = [(r.went_to, r.touches, round(float(e), 9), round(float(c), 9)) for r, e, c in zip(found, effect, credit, strict=True)]
+    return spark.createDataFrame(rows, "start string, touches long, effect double, credit double")

@@ -135,13 +135,17 @@ def duplicate_deliveries(views: DataFrame, record_cols: Sequence[str] = VIEW_COL
     """Groups of two or more distinct messages whose records are equal, NULL equal to NULL.
 
     Copies of one message (same id) are folded by counting distinct ids.
-    Spark plans a single distinct aggregate with one exchange on the record
-    columns, after a map-side aggregate on (record, id), so the wide rows
-    are shuffled once.
+    Records are first compared by a hash of all their columns, which needs no
+    exchange of the wide rows. Only those whose hash occurs in two messages are
+    compared in full, within the partitions that the hash deals them to.
     """
     rec = list(record_cols)
+    marked = views.select("*", F.xxhash64(*rec).alias("_code"))
+    ends = [f(c).alias(f"_{name}_{c}") for c in MESSAGE_ID for name, f in (("min", F.min), ("max", F.max))]
+    differ = " or ".join(f"_min_{c} != _max_{c}" for c in MESSAGE_ID)
+    several = marked.groupBy("_code").agg(*ends).filter(differ).select("_code")
     first = F.struct("ingest_time", *MESSAGE_ID)
-    groups = views.groupBy(*rec).agg(
+    groups = marked.join(several, "_code", "left_semi").groupBy("_code", *rec).agg(
         F.count_distinct(F.struct(*MESSAGE_ID)).alias("copies"), F.min(first).alias("_first")
     )
     return groups.filter(F.col("copies") >= 2).select(

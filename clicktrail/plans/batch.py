@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import utc_day
-from clicktrail.operators import clean, ordering, paths, purchases, reports, sessions
+from clicktrail.operators import clean, ordering, paths, people, purchases, reports, sessions
 from clicktrail.operators.clean import DEFAULT_APP, MESSAGE_ID, unique_messages
 from clicktrail.operators.scan import SplitPolicy
 from clicktrail.schema import VIEW_COLUMNS
@@ -314,6 +314,13 @@ def purchase_funnel(
     return purchases.purchase_funnel(progress, stages)
 
 
+def source_credit(spark: SparkSession, root: str, policy: SplitPolicy = SplitPolicy()) -> DataFrame:
+    """The paying visits shared out among the entry sources that led to them."""
+    touch = F.when(F.col("source_from").isNotNull(), F.coalesce("source_from.start", F.lit("")))
+    labelled = visits(spark, root, ["page_type"], policy=policy, derived={"touch": touch})
+    return purchases.source_credit(purchases.source_moves(labelled))
+
+
 # Device reports ---------------------------------------------------------------
 
 
@@ -353,6 +360,16 @@ def top_devices(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return reports.top_devices(_eligible_narrow(spark, root, unique=False), k)
 
 
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many devices first seen on a day come back on each later day."""
+    return people.device_retention(_eligible_narrow(spark, root, unique=False))
+
+
+def person_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each device with the person it belongs to, by the accounts used on it."""
+    return people.person_groups(_eligible_narrow(spark, root, ["ruid"], unique=False))
+
+
 def blocked_device_activity(spark: SparkSession, root: str) -> DataFrame:
     """Traffic each blocklist entry removes."""
     return reports.blocked_device_activity(page_views(spark, root), blocked_devices(spark, root))

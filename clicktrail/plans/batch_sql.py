@@ -469,3 +469,31 @@ SELECT src_partition, src_offset, mid, run_start_ms, trace_no, path_id, path_no,
     src.sub_type AS dim_thr_source, a.activity_name
 FROM steps LEFT JOIN activities a ON a.wap_id = src.wap_id
 """
+
+DEVICE_RETENTION_SQL = f"""
+WITH {_MESSAGES},
+days AS (
+    SELECT DISTINCT mid, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day
+    FROM el WHERE page_start_time IS NOT NULL AND page_start_time <> -999999
+),
+cohorts AS (SELECT *, min(day) OVER (PARTITION BY mid) AS cohort_day FROM days),
+sizes AS (SELECT cohort_day, count(DISTINCT mid) AS cohort_devices FROM cohorts GROUP BY ALL)
+SELECT cohort_day, day - cohort_day AS day_no, count(*) AS devices, cohort_devices, count(*) / max(cohort_devices) AS share
+FROM cohorts JOIN sizes USING (cohort_day) GROUP BY ALL
+"""
+
+# Every device reachable from each, over accounts in common.
+PERSON_GROUPS_SQL = f"""
+WITH RECURSIVE {_MESSAGES},
+devices AS (SELECT DISTINCT mid FROM el WHERE trim(mid, ' ') <> ''),
+used AS (SELECT DISTINCT mid, ruid FROM el JOIN devices USING (mid) WHERE ruid > 0),
+links AS (SELECT DISTINCT a.mid, b.mid AS other FROM used a JOIN used b USING (ruid)),
+reached AS (
+    SELECT mid, mid AS other FROM devices
+    UNION
+    SELECT r.mid, l.other FROM reached r JOIN links l ON r.other = l.mid
+),
+people AS (SELECT mid, min(other) AS person, count(*) AS devices FROM reached GROUP BY mid),
+accounts AS (SELECT person, count(DISTINCT ruid) AS accounts FROM people JOIN used USING (mid) GROUP BY person)
+SELECT mid, person, devices, coalesce(accounts, 0) AS accounts FROM people LEFT JOIN accounts USING (person)
+"""

@@ -17,7 +17,7 @@ from clicktrail.operators import paths
 from clicktrail.plans import batch
 from clicktrail.sources.tables import stream_location
 from clicktrail.sources.workspace import run_folder
-from clicktrail.streaming import live, replay, source, views
+from clicktrail.streaming import live, release, replay, source, views
 from clicktrail.streaming.views import STEP_CARRY
 
 
@@ -82,13 +82,12 @@ def drop_late_views(spark: SparkSession, root: str) -> DataFrame:
 
 def reorder_stream(spark: SparkSession, root: str) -> DataFrame:
     """Views released per closed 5 s window in event order."""
-    return _replay(
-        spark,
-        root,
-        "reorder_stream",
-        lambda s: views.reorder_stream(_eligible(spark, root, s)),
-        ["partition", "offset", "mid", "window_start_ms", "release_pos"],
-    )
+    work = run_folder(spark, "reorder_stream")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    path, options = stream_location(spark, root, "view_payloads")
+    start = lambda messages: [release.start_release(_eligible(spark, root, messages), out, checkpoint, available_now=True)]
+    replay.play_to_end(spark, path, start, work, options=options)
+    return release.released_views(spark, out).filter(F.col("mid") != replay.END_DEVICE)
 
 
 def latest_view_stream(spark: SparkSession, root: str) -> DataFrame:

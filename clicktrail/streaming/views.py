@@ -5,8 +5,8 @@ Lateness follows the reorder window: a view may be dropped only once its
 the greatest event time seen so far minus 10 s. Only eligible views advance
 event time, because the eligibility filter runs before the watermark.
 
-* The windowed jobs (``drop_late_views``, ``reorder_stream``,
-  ``latest_view_stream``) are built-in windowed aggregates with a 10 s
+* The windowed jobs (``drop_late_views``, ``latest_view_stream``, and the
+  reordering in ``release`` that builds on them) are built-in windowed aggregates with a 10 s
   watermark on ``event_time``. Spark drops a row there exactly when its
   window has closed, which is the rule above.
 * The ordered jobs (visits, device runs, paths) need each device's views in
@@ -112,25 +112,6 @@ def drop_late_views(views: DataFrame, size_ms: int = ordering.WINDOW_MS) -> Data
     ).select("partition", "offset", "mid", "event_ms")
 
 
-def reorder_stream(views: DataFrame, size_ms: int = ordering.WINDOW_MS) -> DataFrame:
-    """Each device's views, released per closed window in event order with ``release_pos``."""
-    timed, win = _windowed(views, size_ms)
-    held = timed.groupBy("mid", win).agg(
-        F.sort_array(F.collect_list(F.struct("event_ms", "partition", "offset"))).alias("_views")
-    )
-    return held.select(
-        "mid",
-        F.unix_millis(F.col("window.start")).alias("window_start_ms"),
-        F.posexplode("_views").alias("release_pos", "_v"),
-    ).select(
-        F.col("_v.partition").alias("partition"),
-        F.col("_v.offset").alias("offset"),
-        "mid",
-        "window_start_ms",
-        F.col("release_pos").cast("int").alias("release_pos"),
-    )
-
-
 def latest_view_stream(views: DataFrame, size_ms: int = ordering.WINDOW_MS) -> DataFrame:
     """The last view of each device in each closed window."""
     timed, win = _windowed(views, size_ms)

@@ -45,6 +45,8 @@ CASES = [
     (batch.path_routes, batch_sql.PATH_ROUTES_SQL),
     (batch.brand_source_report, batch_sql.BRAND_SOURCE_REPORT_SQL),
     (batch.purchase_funnel, batch_sql.PURCHASE_FUNNEL_SQL),
+    (batch.device_retention, batch_sql.DEVICE_RETENTION_SQL),
+    (batch.person_groups, batch_sql.PERSON_GROUPS_SQL),
     (payload_jobs.repeated_payloads, batch_sql.REPEATED_PAYLOADS_SQL),
 ]
 
