@@ -41,6 +41,28 @@ def test_trace_and_ends_streams_equal_batch(spark):
     ends = ["mid", "session_key", "visit_start_ms", "visit_end_ms", "max_page_start_time"]
     want = sessions.segment_ends(lab, ["mid", "session_key"], "visit_start_ms", "visit").select(*ends)
     assert spark_rows(stream_jobs.session_ends_stream(spark, root)) == spark_rows(want)
+    ends = ["mid", "run_start_ms", "run_end_ms", "max_page_start_time"]
+    want = sessions.segment_ends(lab, ["mid"], "run_start_ms", "run").select(*ends)
+    assert spark_rows(stream_jobs.device_ends_stream(spark, root)) == spark_rows(want)
+
+
+def test_latest_view_of_each_window(spark):
+    root = data_dir("sf0.01")
+    found = {(r.mid, r.window_start_ms): (r.event_ms, r.partition, r.offset) for r in stream_jobs.latest_view_stream(spark, root).collect()}
+    want: dict = {}
+    for r in payload_jobs.eligible_payload_views(spark, root).collect():
+        window = (r.mid, r.event_ms // 5000 * 5000)
+        want[window] = max(want.get(window, (r.event_ms, -1, -1)), (r.event_ms, r.partition, r.offset))
+    # All messages come in one batch, so only windows that close before 1970 are late.
+    assert found == {k: v for k, v in want.items() if k[1] + 5000 > 0}
+
+
+def test_published_payloads_are_the_topic(spark):
+    root = data_dir("sf0.01")
+    got = stream_jobs.write_view_stream(spark, root).select("value")
+    want = payload_jobs.view_payloads(spark, root).select("value")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
 
 
 def _split_by_arrival(spark, root, parts):
