@@ -98,19 +98,13 @@ def drop_missing_device(views: DataFrame) -> DataFrame:
     return views.filter(device_filter())
 
 
-def bounded_count(rows: DataFrame, max_rows: int) -> int:
-    """The row count of ``rows``, but at most ``max_rows + 1``: the scan stops
-    once it has seen enough rows to prove the table longer than ``max_rows``."""
-    return rows.limit(max_rows + 1).count()
-
-
 def checked_broadcast(small: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
-    """``small`` marked for broadcast when a count of at most ``max_rows + 1``
-    rows proves it short; otherwise left to a shuffled join.
+    """``small`` marked for broadcast when a count proves it short; otherwise
+    left to a shuffled join.
 
-    ``known_rows`` is such a bounded count when the caller already has one.
+    ``known_rows`` is its size when the caller already has it.
     """
-    n = bounded_count(small, max_rows) if known_rows is None else known_rows
+    n = small.count() if known_rows is None else known_rows
     if n <= max_rows:
         return F.broadcast(small)
     return small

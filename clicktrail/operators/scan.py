@@ -39,7 +39,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.clean import bounded_count, checked_broadcast
+from clicktrail.operators.clean import checked_broadcast
 
 BLOCK = "_block"
 # True on the rows of keys whose sequence is cut into several blocks.
@@ -90,7 +90,7 @@ def assign_blocks(
     split = counts.filter(F.col("_rows") > F.lit(policy.min_split_rows)).select(
         F.col(device).alias("_split_key"), F.lit(True).alias(SPLIT)
     )
-    n_split = bounded_count(split, policy.max_broadcast_rows)
+    n_split = split.count()
     if n_split == 0:
         # No key is heavy enough to split: each key is one block. The block
         # is a constant here, so partitioning by the device alone is the
@@ -117,7 +117,7 @@ def assign_blocks(
         )
         .withColumn("_p", F.least(F.lit(1.0), F.col("_parts") * F.lit(policy.oversample) / F.col("_n")))
     )
-    n_heavy = bounded_count(heavy, policy.max_broadcast_rows)
+    n_heavy, n_cuts = heavy.agg(F.count(F.lit(1)), F.sum("_parts")).first()
     if n_heavy == 0:
         # Every bucket of the split keys is light enough to be one block.
         blocked = tagged.withColumn(BLOCK, (F.col("_bucket") * F.lit(_SUB)).cast("bigint"))
@@ -144,7 +144,8 @@ def assign_blocks(
             ),
         ).alias("_cuts"),
     )
-    cuts = checked_broadcast(cuts, policy.max_broadcast_rows)
+    # A row holds all cuts of its bucket, so these are what is counted.
+    cuts = checked_broadcast(cuts, policy.max_broadcast_rows, n_cuts)
     piece = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= key)), F.lit(0))
     blocked = (
         tagged.join(cuts, on, "left")
