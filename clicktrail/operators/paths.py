@@ -13,9 +13,9 @@ keyed by (device, run, trace), so it reuses the rows' partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -208,70 +208,54 @@ def device_run_summary(paths: DataFrame) -> DataFrame:
 
 # Page levels ------------------------------------------------------------------
 
-_LEVEL_TYPE = T.StructType(
-    [
-        T.StructField("src_partition", T.IntegerType()),
-        T.StructField("src_offset", T.LongType()),
-        T.StructField("page_level", T.IntegerType()),
-        T.StructField("is_back", T.BooleanType()),
-        T.StructField("back_levels", T.IntegerType()),
-    ]
-)
+_PATH = ["mid", "run_start_ms", "trace_no", "path_id"]
+_PAGE = ["page_id", "page_type", "page_param"]
+_LEVEL_TYPES = {"page_level": T.IntegerType(), "is_back": T.BooleanType(), "back_levels": T.IntegerType()}
 
 
-def _levels(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walks one path in step order with a stack of pages.
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walks paths, each in step order and one after the other, with a stack of pages.
 
     A page already on the stack below the top is a return to it: the stack is
     cut back to it and the step is a back-navigation. The page on top again
     is a reload (same level). Any other page is pushed one level deeper.
     """
-    pdf = pdf.sort_values("path_no")
+    current = None
     stack: list = []
-    level, back, popped = [], [], []
-    for page in zip(pdf["page_id"], pdf["page_type"], pdf["page_param"]):
-        key = tuple(None if isinstance(v, float) and v != v else v for v in page)
-        if stack and stack[-1] == key:
-            level.append(len(stack) - 1)
-            back.append(False)
-            popped.append(0)
-        elif key in stack:
-            at = len(stack) - 1 - stack[::-1].index(key)
-            popped.append(len(stack) - 1 - at)
-            del stack[at + 1 :]
-            level.append(at)
-            back.append(True)
-        else:
-            stack.append(key)
-            level.append(len(stack) - 1)
-            back.append(False)
-            popped.append(0)
-    return pd.DataFrame(
-        {
-            "src_partition": pdf["src_partition"].to_numpy(),
-            "src_offset": pdf["src_offset"].to_numpy(),
-            "page_level": level,
-            "is_back": back,
-            "back_levels": popped,
-        }
-    )
+    depth: dict = {}  # level of each page on the stack
+    for batch in batches:
+        rows = [zip(*(batch.column(c).to_pylist() for c in names)) for names in (_PATH, _PAGE)]
+        levels, popped = [], []
+        for path, page in zip(*rows):
+            if path != current:
+                current, stack, depth = path, [], {}
+            level = depth.setdefault(page, len(stack))
+            if level == len(stack):
+                stack.append(page)
+            levels.append(level)
+            popped.append(len(stack) - 1 - level)
+            while len(stack) > level + 1:
+                del depth[stack.pop()]
+        steps = batch.drop_columns(_PAGE)
+        found = [pa.array(levels, pa.int32()), pa.array([n > 0 for n in popped], pa.bool_()), pa.array(popped, pa.int32())]
+        yield pa.RecordBatch.from_arrays([*steps.columns, *found], names=[*steps.schema.names, *_LEVEL_TYPES])
 
 
 def path_levels(paths: DataFrame) -> DataFrame:
     """Each path step with its page level and whether it navigates back.
 
-    Runs the stack walk per path with ``applyInPandas``; a path lies inside
-    one trace, so a group holds at most ``cap`` steps.
+    Paths are dealt to tasks and sorted there, and each task walks its paths in
+    one pass. Most paths are short, so a Python call for each would cost far
+    more than the walk.
     """
     from clicktrail.deploy import ship_package
 
     ship_package(paths.sparkSession)
-    keys = ["mid", "run_start_ms", "trace_no", "path_id"]
-    narrow = paths.select(*keys, "path_no", "src_partition", "src_offset", "page_id", "page_type", "page_param")
-    levels = narrow.groupBy(*keys).applyInPandas(_levels, _LEVEL_TYPE)
-    return paths.select("src_partition", "src_offset", *keys, "path_no").join(
-        levels, ["src_partition", "src_offset"]
-    )
+    steps = paths.select(*MESSAGE_ID, *_PATH, "path_no", *_PAGE)
+    found = T.StructType([f for f in steps.schema.fields if f.name not in _PAGE])
+    for name, kind in _LEVEL_TYPES.items():
+        found = found.add(name, kind)
+    return steps.repartition(*_PATH).sortWithinPartitions(*_PATH, "path_no").mapInArrow(_levels, found)
 
 
 # Source dimensions ----------------------------------------------------------------

@@ -146,6 +146,25 @@ def test_path_levels_detect_returns(spark):
     assert got == [(1, 0, False), (2, 1, False), (3, 2, False), (4, 1, True), (5, 1, False), (6, 2, False)]
 
 
+def test_levels_of_many_paths_take_one_pass(spark):
+    # Made-up paths. The large page ids differ only in their last digit.
+    big = 2**53
+    pages = {0: [big, big + 1, None, big], 1: [big + 1, None, None], 2: [big]}
+    steps = [
+        (0, 10 * path + no, "d9", 0, 0, path, no, page, "t", None)
+        for path, walked in pages.items()
+        for no, page in enumerate(walked)
+    ]
+    columns = "src_partition int, src_offset long, mid string, run_start_ms long, trace_no int, path_id long, path_no long"
+    rows = spark.createDataFrame(steps[::-1], f"{columns}, page_id long, page_type string, page_param string")
+    levels = paths.path_levels(rows)
+    got = {r.src_offset: (r.page_level, r.is_back, r.back_levels) for r in levels.collect()}
+    assert [got[i] for i in range(4)] == [(0, False, 0), (1, False, 0), (2, False, 0), (0, True, 2)]
+    assert [got[i] for i in (10, 11, 12, 20)] == [(0, False, 0), (1, False, 0), (1, False, 0), (0, False, 0)]
+    plan = levels._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroups" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("min_split_rows,block_ms,block_rows", [(0, 1000, 2), (24, 60_000, 3)])
 def test_split_reorder_matches_reference(spark, min_split_rows, block_ms, block_rows):
     # Blocks far smaller than a 5 s window: positions must carry across cuts.
