@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrail.functions.time import utc_day
 from clicktrail.operators.clean import (
@@ -131,28 +132,40 @@ def blocked_device_activity(
     )
 
 
+def _record_print(schema: T.StructType, columns: Sequence[str]) -> Column:
+    """SHA-256 of the named columns; equal exactly where all of them are, NULL equal to NULL.
+
+    Each value is written with its length, so no two records write the same text.
+    """
+
+    def texts(value: Column, kind: T.DataType) -> list[Column]:
+        if isinstance(kind, T.StructType):
+            fields = [text for f in kind.fields for text in texts(value[f.name], f.dataType)]
+            return [value.isNull().cast("string"), *fields]
+        if isinstance(kind, T.DoubleType):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0
+        return [value.cast("string")]
+
+    values = F.array(*[text for c in columns for text in texts(F.col(c), schema[c].dataType)])
+    sized = F.transform(values, lambda v: F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")))
+    return F.unhex(F.sha2(F.array_join(sized, ""), 256))
+
+
 def duplicate_deliveries(views: DataFrame, record_cols: Sequence[str] = VIEW_COLUMNS) -> DataFrame:
     """Groups of two or more distinct messages whose records are equal, NULL equal to NULL.
 
     Copies of one message (same id) are folded by counting distinct ids.
-    Records are first compared by a hash of all their columns, which needs no
-    exchange of the wide rows. Only those whose hash occurs in two messages are
-    compared in full, within the partitions that the hash deals them to.
+    Records are compared by a fingerprint of all their columns, so the wide rows
+    never leave the task that reads them, however many of them are repeated.
     """
-    rec = list(record_cols)
-    marked = views.select("*", F.xxhash64(*rec).alias("_code"))
-    ends = [f(c).alias(f"_{name}_{c}") for c in MESSAGE_ID for name, f in (("min", F.min), ("max", F.max))]
-    differ = " or ".join(f"_min_{c} != _max_{c}" for c in MESSAGE_ID)
-    several = marked.groupBy("_code").agg(*ends).filter(differ).select("_code")
-    first = F.struct("ingest_time", *MESSAGE_ID)
-    groups = marked.join(several, "_code", "left_semi").groupBy("_code", *rec).agg(
-        F.count_distinct(F.struct(*MESSAGE_ID)).alias("copies"), F.min(first).alias("_first")
-    )
+    shown = ["mid", "tab_page_id", "page_start_time"]
+    first = F.struct("ingest_time", *MESSAGE_ID, *shown)
+    marked = views.select(_record_print(views.schema, record_cols).alias("_print"), first.alias("_message"))
+    ids = F.struct(*[F.col("_message")[c].alias(c) for c in MESSAGE_ID])
+    groups = marked.groupBy("_print").agg(F.count_distinct(ids).alias("copies"), F.min("_message").alias("_first"))
     return groups.filter(F.col("copies") >= 2).select(
         F.col("_first.src_partition").alias("first_partition"),
         F.col("_first.src_offset").alias("first_offset"),
-        "mid",
-        "tab_page_id",
-        "page_start_time",
+        *[F.col("_first")[c].alias(c) for c in shown],
         "copies",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from clicktrail.functions import wire
+from clicktrail.operators import reports
 from clicktrail.plans import batch, payload_jobs
 from clicktrail.plans.batch_sql import VISIT_SUMMARY_SQL
 from compare import duck
@@ -71,3 +72,16 @@ def test_trace_payloads_decode_to_the_steps(spark):
         else:
             assert not msg.HasField("source_from")
         assert not msg.HasField("dim_fst_source") and not msg.HasField("activity_name")
+
+
+def test_repeated_records_are_found_without_moving_them(spark):
+    # Made-up records: only the first three are equal, the first two of them are one message.
+    records = [(1, "ab", None, 0.0), (1, "ab", None, 0.0), (2, "ab", None, -0.0), (3, "a", "b", 0.0), (4, None, "ab", 0.0), (5, "", "ab", 0.0)]
+    rows = spark.createDataFrame(
+        [(0, i, i, mid, tab, 7, time) for i, mid, tab, time in records],
+        "src_partition int, src_offset long, ingest_time long, mid string, tab_page_id string, page_start_time long, request_time double",
+    )
+    found = reports.duplicate_deliveries(rows, ["mid", "tab_page_id", "page_start_time", "request_time"])
+    assert [tuple(r) for r in found.collect()] == [(0, 1, "ab", None, 7, 2)]
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert moved and not any("request_time" in line or "_code" in line for line in moved)
