@@ -112,7 +112,7 @@ def session_ends_stream(spark: SparkSession, root: str) -> DataFrame:
         spark,
         root,
         "session_ends_stream",
-        lambda s: views.sequence_devices(_eligible(spark, root, s, _PAGE), mode="visit_ends"),
+        lambda s: views.segment_ends_stream(_eligible(spark, root, s), ["mid", "session_key"], "visit"),
         ["mid", "session_key", "visit_start_ms", "visit_end_ms", "max_page_start_time"],
     )
 
@@ -123,7 +123,7 @@ def device_ends_stream(spark: SparkSession, root: str) -> DataFrame:
         spark,
         root,
         "device_ends_stream",
-        lambda s: views.sequence_devices(_eligible(spark, root, s, _PAGE), mode="run_ends"),
+        lambda s: views.segment_ends_stream(_eligible(spark, root, s), ["mid"], "run"),
         ["mid", "run_start_ms", "run_end_ms", "max_page_start_time"],
     )
 

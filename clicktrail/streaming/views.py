@@ -9,7 +9,9 @@ event time, because the eligibility filter runs before the watermark.
   reordering in ``release`` that builds on them) are built-in windowed aggregates with a 10 s
   watermark on ``event_time``. Spark drops a row there exactly when its
   window has closed, which is the rule above.
-* The ordered jobs (visits, device runs, paths) need each device's views in
+* The ends of visits and device runs are session windows. A step before them
+  drops late views, by a watermark that never passes a window the rule keeps open.
+* The ordered jobs (referrers, paths) need each device's views in
   order, so they run one stateful step per device
   (``applyInPandasWithState``). Spark drops rows before such a step by their
   own event time, which would lose views whose window is still open; the
@@ -126,6 +128,38 @@ def latest_view_stream(views: DataFrame, size_ms: int = ordering.WINDOW_MS) -> D
     )
 
 
+# Visit and device-run ends ------------------------------------------------------
+
+
+def segment_ends_stream(
+    views: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    gap_ms: int = GAP_MS,
+    size_ms: int = ordering.WINDOW_MS,
+) -> DataFrame:
+    """One row per visit or device run of ``keys``, once no later view can continue it.
+
+    Spark's session windows keep a few numbers for each open segment, however
+    many views it has. Alone they would take views up to a gap late, also next
+    to a segment that was already emitted; the step before them drops late views.
+    """
+    # A view counts as late by the end of the longest window that can hold it.
+    timed = views.withColumn("last_close", F.timestamp_millis(F.col("event_ms") + F.lit(size_ms)))
+    kept = (
+        timed.select(*PAYLOAD_ID, *keys, "event_ms", "page_start_time", "last_close")
+        .withWatermark("last_close", CLOSE_DELAY)
+        .dropDuplicatesWithinWatermark(list(PAYLOAD_ID))
+    )
+    # A view exactly one gap after the last still continues the segment.
+    segment = F.session_window("last_close", f"{gap_ms} milliseconds")
+    return kept.groupBy(*keys, segment).agg(
+        F.min("event_ms").alias(f"{name}_start_ms"),
+        F.max("event_ms").alias(f"{name}_end_ms"),
+        F.max("page_start_time").alias("max_page_start_time"),
+    ).drop("session_window")
+
+
 # Stateful per-device step -------------------------------------------------------
 
 _STATE_TYPE = T.StructType([T.StructField("state", T.StringType(), True)])

@@ -46,6 +46,28 @@ def test_trace_and_ends_streams_equal_batch(spark):
     assert spark_rows(stream_jobs.device_ends_stream(spark, root)) == spark_rows(want)
 
 
+def test_late_view_does_not_reopen_an_emitted_visit(spark, tmp_path):
+    # Made-up views, one per batch: (session, seconds). The last but one is half an hour late.
+    start = 1_772_000_000_000
+    topic = str(tmp_path / "topic")
+    for i, (session, second) in enumerate([("a", 0), ("b", 3620), ("b", 3621), ("a", 1800), ("b", 7221)]):
+        record = {"app_name": DEFAULT_APP, "mid": "d", "session_id": session, "page_start_time": start + 1000 * second}
+        value = bytearray(wire.encode_rows([record], wire.VIEW_FIELDS, "MobilePage")[0])
+        message = spark.createDataFrame([(0, i, dt.datetime(2026, 3, 9), value)], ENVELOPE_TYPE)
+        message.coalesce(1).write.mode("append").parquet(topic)
+    blocked = spark.createDataFrame([], "mid string, reason string, listed_at timestamp")
+
+    def build(messages):
+        eligible = views.eligible_view_stream(messages, blocked)
+        ends = views.segment_ends_stream(eligible, ["mid", "session_key"], "visit")
+        assert "InPandas" not in ends._jdf.queryExecution().analyzed().toString()  # no device's views meet in Python
+        return ends
+
+    found = replay.replay_to_end(spark, topic, build, str(tmp_path / "work"), options={"maxFilesPerTrigger": "1"})
+    got = {(r.session_key, (r.visit_start_ms - start) // 1000, (r.visit_end_ms - start) // 1000) for r in found.collect()}
+    assert got == {("a", 0, 0), ("b", 3620, 7221)} and found.count() == 2
+
+
 def test_latest_view_of_each_window(spark):
     root = data_dir("sf0.01")
     found = {(r.mid, r.window_start_ms): (r.event_ms, r.partition, r.offset) for r in stream_jobs.latest_view_stream(spark, root).collect()}
