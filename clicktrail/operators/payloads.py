@@ -33,6 +33,9 @@ from clicktrail.schema import (
 ENVELOPE = ("partition", "offset", "timestamp")
 ERROR = "decode_error"
 
+# What an enriched record adds to its view.
+ADDED_FIELDS = [name for _, name, _ in ENRICHED_FIELDS if name != "pv"]
+
 # Record layouts with the view nested under ``pv``, for the enriched record.
 _ENRICHED_NESTED = {"pv": VIEW_FIELDS, "source_from": SOURCE_FROM_FIELDS}
 
@@ -115,7 +118,7 @@ def encode_enriched_views(enriched: DataFrame, ids: Sequence[str] = ("src_partit
     tags 3 to 7 are always present, even when 0 or ''.
     """
     view_cols = [name for _, name, _ in VIEW_FIELDS]
-    extra = [name for _, name, _ in ENRICHED_FIELDS if name != "pv"]
+    extra = ADDED_FIELDS
     ship_package(enriched.sparkSession)
     narrow = enriched.select(*ids, F.struct(*view_cols).alias("pv"), *extra)
     encode = _encoder(ENRICHED_FIELDS, "MobilePageWithSession", _ENRICHED_NESTED, list(ids))
@@ -154,7 +157,7 @@ def encode_enriched_payloads(labelled: DataFrame, ids: Sequence[str] = ("partiti
 
     Tag 1 is the original payload, byte for byte (extension fields kept).
     """
-    extra = [name for _, name, _ in ENRICHED_FIELDS if name != "pv"]
+    extra = ADDED_FIELDS
     ship_package(labelled.sparkSession)
     narrow = labelled.select(*ids, "value", *extra)
 

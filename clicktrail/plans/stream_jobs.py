@@ -130,11 +130,13 @@ def device_ends_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_stream(spark: SparkSession, root: str) -> DataFrame:
     """The continuous enrichment: each kept view as an enriched payload (original bytes under tag 1)."""
-
+    work = run_folder(spark, "enrich_stream")
+    sink, checkpoint = live.Sink(os.path.join(work, "out")), os.path.join(work, "checkpoint")
+    path, options = stream_location(spark, root, "view_payloads")
     blocked = batch.blocked_devices(spark, root)
-    return _replay(
-        spark, root, "enrich_stream", lambda s: live.enriched_payloads(s, blocked), ["partition", "offset", "value"]
-    )
+    start = lambda messages: [live.start_enrichment(messages, blocked, checkpoint, sink, available_now=True)]
+    replay.play_to_end(spark, path, start, work, options=options)
+    return live.published(spark, sink).filter(F.col("partition") != -1)
 
 
 def live_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +155,7 @@ def live_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered(spark: SparkSession, enriched: live.Sink, quarantine: live.Sink) -> DataFrame:
     """The messages in both folder sinks, one row each, with the sink and the error if any."""
-    good, bad = (spark.read.format(s.fmt).load(s.target) for s in (enriched, quarantine))
+    good, bad = live.published(spark, enriched), spark.read.format(quarantine.fmt).load(quarantine.target)
     good = good.filter(F.col("partition") != -1).withColumn("error", F.lit(None).cast("string"))
     columns = lambda rows, name: rows.select("partition", "offset", F.lit(name).alias("sink"), "value", "error")
     return columns(good, "enriched").unionByName(columns(bad, "quarantine"))

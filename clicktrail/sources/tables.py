@@ -50,14 +50,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The subfolders of ``path`` that Spark has finished writing, by name."""
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
     files, found = _file_system(spark, path)
     if not files.exists(found):
         return []
-    names = sorted(status.getPath().getName() for status in files.listStatus(found) if status.isDirectory())
-    folders = [os.path.join(path, name) for name in names]
-    return [f for f in folders if path_exists(spark, os.path.join(f, "_SUCCESS"))]
+    return sorted(status.getPath().getName() for status in files.listStatus(found) if status.isDirectory())
+
+
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, os.path.join(folder, "_SUCCESS"))
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders of ``path`` that Spark has finished writing, by name."""
+    folders = [os.path.join(path, name) for name in _subfolders(spark, path)]
+    return [f for f in folders if _is_finished(spark, f)]
+
+
+def last_finished_folder(spark: SparkSession, path: str, before: str) -> str | None:
+    """Of the finished subfolders of ``path`` whose names sort before ``before``, the last."""
+    folders = (os.path.join(path, name) for name in reversed(_subfolders(spark, path)) if name < before)
+    return next((f for f in folders if _is_finished(spark, f)), None)
 
 
 def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, dict]:

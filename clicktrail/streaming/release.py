@@ -27,6 +27,21 @@ IDS = ["partition", "offset"]
 RELEASED = "partition int, offset long, mid string, window_start_ms long, release_pos int"
 
 
+def batch_name(number: int) -> str:
+    """How the names of a micro-batch's folders begin; they sort by number."""
+    return f"batch-{number:012}"
+
+
+def new_batch_folder(spark: SparkSession, target: str, number: int) -> str | None:
+    """An unused folder under ``target`` for a micro-batch, or None if the batch was written before."""
+    attempt = 0
+    while path_exists(spark, folder := os.path.join(target, f"{batch_name(number)}-{attempt}")):
+        if path_exists(spark, os.path.join(folder, "_SUCCESS")):
+            return None
+        attempt += 1
+    return folder
+
+
 def add_batch(closed: DataFrame, number: int, target: str, size_ms: int, policy: SplitPolicy = SplitPolicy()) -> None:
     """Writes the views of closed windows in event order, unless this batch was written before."""
     spark = closed.sparkSession
@@ -34,13 +49,8 @@ def add_batch(closed: DataFrame, number: int, target: str, size_ms: int, policy:
     rows = closed
     try:
         # Counting reads every partition, without which Spark could not save the state of the batch.
-        if closed.count() == 0:
+        if closed.count() == 0 or (folder := new_batch_folder(spark, target, number)) is None:
             return
-        attempt = 0
-        while path_exists(spark, folder := os.path.join(target, f"batch-{number:012}-{attempt}")):
-            if path_exists(spark, os.path.join(folder, "_SUCCESS")):
-                return
-            attempt += 1
         rows = assign_blocks(closed, "mid", ["event_ms", *IDS], policy).persist(StorageLevel.MEMORY_AND_DISK)
         ordered = ordering.reorder_views(rows, size_ms, IDS)
         ordered.select(*IDS, "mid", "window_start_ms", "release_pos").write.parquet(folder)

@@ -5,14 +5,13 @@ Lateness follows the reorder window: a view may be dropped only once its
 the greatest event time seen so far minus 10 s. Only eligible views advance
 event time, because the eligibility filter runs before the watermark.
 
-* The windowed jobs (``drop_late_views``, ``latest_view_stream``, and the
-  reordering in ``release`` that builds on them) are built-in windowed aggregates with a 10 s
+* The windowed jobs (``drop_late_views``, ``latest_view_stream``, and the reordering in
+  ``release`` and the referrers in ``live`` that build on them) are built-in windowed aggregates with a 10 s
   watermark on ``event_time``. Spark drops a row there exactly when its
   window has closed, which is the rule above.
 * The ends of visits and device runs are session windows. A step before them
   drops late views, by a watermark that never passes a window the rule keeps open.
-* The ordered jobs (referrers, paths) need each device's views in
-  order, so they run one stateful step per device
+* Path numbering needs each device's views in order, so it runs one stateful step per device
   (``applyInPandasWithState``). Spark drops rows before such a step by their
   own event time, which would lose views whose window is still open; the
   step's watermark is therefore set on the window's close time with a 15 s
@@ -102,16 +101,17 @@ def _windowed(views: DataFrame, size_ms: int):
     return views.withWatermark("event_time", DISORDER), F.window("event_time", f"{size_ms} milliseconds")
 
 
-def drop_late_views(views: DataFrame, size_ms: int = ordering.WINDOW_MS) -> DataFrame:
-    """The views that survive the lateness rule: partition, offset, mid, event_ms.
+def drop_late_views(
+    views: DataFrame, size_ms: int = ordering.WINDOW_MS, columns: Sequence[str] = ("mid", "event_ms")
+) -> DataFrame:
+    """The views that survive the lateness rule: partition, offset and ``columns``.
 
     Each view is its own group of a windowed aggregate, so it is emitted
     once its window closes, and dropped silently if it arrives after that.
     """
     timed, win = _windowed(views, size_ms)
-    return timed.groupBy(win, "partition", "offset").agg(
-        F.first("mid").alias("mid"), F.first("event_ms").alias("event_ms")
-    ).select("partition", "offset", "mid", "event_ms")
+    held = timed.groupBy(win, *PAYLOAD_ID).agg(*[F.first(c).alias(c) for c in columns])
+    return held.select(*PAYLOAD_ID, *columns)
 
 
 def latest_view_stream(views: DataFrame, size_ms: int = ordering.WINDOW_MS) -> DataFrame:
