@@ -25,7 +25,7 @@ from clicktrail.llm import (
     toxicity,
     url_trust,
 )
-from clicktrail.llm.store import ensure_checkpoints
+from clicktrail.llm.store import ensure_checkpoints, small_batches
 from clicktrail.sources.tables import table_path
 from clicktrail.sources.workspace import run_folder
 
@@ -81,7 +81,8 @@ def write_tokens(docs: DataFrame) -> str:
     """
     path = run_folder(docs.sparkSession, "token-ids")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    token_store.token_blocks(docs, tokenizer, END_ID).write.parquet(path)
+    with small_batches(docs.sparkSession):
+        token_store.token_blocks(docs, tokenizer, END_ID).write.parquet(path)
     return path
 
 

@@ -22,6 +22,7 @@ come first. Rows that share an id follow each other in the order of their texts.
 
 from __future__ import annotations
 
+import string
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -102,34 +103,47 @@ class WordIds(dict):
     Byte-level tokenizers cut a text before every space that a word follows, so
     a text's ids are those of its words in turn, and each word is encoded once.
     A word of Latin letters alone is one piece and goes straight to the merges;
-    a mark after it is a piece of its own. Words that begin with other white
-    space have None: their texts are encoded whole.
+    marks after it are a piece of their own. Words around a line break are many
+    and seldom come twice, so they are not kept. Words that begin with other
+    white space have None: their texts are encoded whole.
     """
 
-    limit = 500_000
+    limit = 250_000
     longest = 64  # longer words seldom come twice
-    marks = ".,;:!?"
+    marks = string.punctuation
     letters = _byte_letters()
 
     def __init__(self, encode: Callable[[str], bytes], merge: Callable[[str], bytes]) -> None:
         super().__init__()
         self.encode, self.merge = encode, merge
-        self.mark_ids = {m: encode(m) for m in self.marks}
+        self.mark_ids: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= self.limit:
-            self.clear()
         if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
             piece = "\u0120" + word if word.isascii() else (" " + word).encode().decode("latin-1").translate(self.letters)
             found = self.merge(piece)
-        elif word[-1:] in self.mark_ids and word[:-1].isalpha():
-            found = self[word[:-1]] + self.mark_ids[word[-1]]
+        elif (stem := word.rstrip(self.marks)) != word and stem.isalpha():
+            found = self[stem] + self._marks(word[len(stem) :])
+        elif not word or word[0].isspace():
+            found = None
         else:
-            found = None if not word or word[0].isspace() else self.encode(" " + word)
+            found = self.encode(" " + word)
+            if "\n" in word:
+                return found
         if len(word) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
             self[word] = found
         return found
 
+    def _marks(self, marks: str) -> bytes:
+        found = self.mark_ids.get(marks)
+        if found is None:
+            found = self.encode(marks)
+            if len(marks) <= 3:  # few enough to keep them all
+                self.mark_ids[marks] = found
+        return found
+
 
 _ENCODERS: dict[int, tuple] = {}
 

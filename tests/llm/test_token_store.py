@@ -6,10 +6,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from clicktrail.llm import token_store
+from clicktrail.llm import jobs, token_store
 
 END = 2
 TEXTS = [
@@ -55,6 +56,36 @@ def test_odd_ids(spark, tmp_path, tokenizer_path):
     assert [r[1] for r in found] == [0, 1, 3, 5]
 
 
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    def batch_sizes(docs, *_):
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+        return docs.coalesce(1).mapInArrow(sizes, "size long")
+
+    monkeypatch.setattr(token_store, "token_blocks", batch_sizes)
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('long text ', 1000) AS text")
+    sizes = [r.size for r in spark.read.parquet(jobs.write_tokens(docs)).collect()]
+    assert sum(sizes) > 20_000_000
+    assert max(sizes) < 5_000_000
+    assert spark.conf.get(name) == before
+
+
+def test_words_with_marks_and_few_kept(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(token_store, "_ENCODERS", {})
+    monkeypatch.setattr(token_store.WordIds, "limit", 3)
+    text = "a word, word... (word) don' don't über?! x_ 3$ a.\nB a.\n\nB 你好!! *** word*** end.\t word<|endoftext|> -"
+    with open(tokenizer_path, encoding="utf-8") as file:
+        description = file.read()
+    encode, width, _ = token_store.encoder(description)
+    for part in (text, text.replace("\t", ""), *text.split("\t")):
+        want = Tokenizer.from_str(description).encode(part, add_special_tokens=False).ids
+        assert np.frombuffer(encode(part), f"<u{width}").tolist() == want
+
+
 def test_no_documents(spark, tmp_path, tokenizer_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert digests(spark, docs, tokenizer_path, tmp_path) == []
