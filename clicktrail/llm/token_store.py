@@ -22,19 +22,23 @@ come first. Rows that share an id follow each other in the order of their texts.
 
 from __future__ import annotations
 
-import string
-import struct
+import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.deploy import ship_package
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 BLOCK_IDS = 1 << 20
 SAMPLE = 64
 BLOCKS = (
@@ -90,88 +94,97 @@ class SortedInts:
             left, byte, skip = left - len(ones), byte + 64, 0
 
 
-def _byte_letters() -> dict[int, int]:
-    """The character by which byte-level tokenizers write each byte: itself if it is visible, else one from 256 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + k for k, b in enumerate(hidden)}
-
+class WordIds:
+    """Packs the token ids of texts and remembers those of words that follow a space.
 
-class WordIds(dict):
-    """The packed ids of words that follow a space.
-
-    Byte-level tokenizers cut a text before every space that a word follows, so
-    a text's ids are those of its words in turn, and each word is encoded once.
-    A word of Latin letters alone is one piece and goes straight to the merges;
-    marks after it are a piece of their own. Words around a line break are many
-    and seldom come twice, so they are not kept. Words that begin with other
-    white space have None: their texts are encoded whole.
+    Byte-level tokenizers keep a space with the word after it, so a text can be
+    cut before its spaces, and its ids are those of its words in turn. Only a
+    space with white space on both sides can stand inside a token: texts with
+    such a space are encoded whole. Arrow finds the distinct words of many texts
+    and puts their ids together. New words are encoded as one text, where each
+    token that begins with a space begins the next word.
     """
 
     limit = 250_000
     longest = 64  # longer words seldom come twice
-    marks = string.punctuation
-    letters = _byte_letters()
-
-    def __init__(self, encode: Callable[[str], bytes], merge: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.encode, self.merge = encode, merge
-        self.mark_ids: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes | None:
-        if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
-            piece = "\u0120" + word if word.isascii() else (" " + word).encode().decode("latin-1").translate(self.letters)
-            found = self.merge(piece)
-        elif (stem := word.rstrip(self.marks)) != word and stem.isalpha():
-            found = self[stem] + self._marks(word[len(stem) :])
-        elif not word or word[0].isspace():
-            found = None
-        else:
-            found = self.encode(" " + word)
-            if "\n" in word:
-                return found
-        if len(word) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = found
+    at_once = 20_000  # new words in one text: the tokenizer takes some 100 bytes a token
+    blank = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
+    inner_space = f"{blank} ({blank}|$)"
+    blank_end = f"^({blank}|$)|{blank}$"
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.by_words = type(tokenizer.pre_tokenizer).__name__ == "ByteLevel" and tokenizer.normalizer is None
+        vocabulary = tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.clear()
+
+    def clear(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def __call__(self, text: str) -> bytes:
+        return self.pack_texts(pa.array([text]))[0]
+
+    def pack_texts(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of every text; copies are encoded once, and NULL has none."""
+        texts = texts.cast(pa.large_string()).fill_null("").dictionary_encode()
+        packed = self._by_words(texts.dictionary) if self.by_words else self._whole(texts.dictionary.to_pylist())
+        return [packed[i] for i in texts.indices.to_pylist()]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in found]
+
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
+        uncut = pc.match_substring_regex(texts, self.inner_space)
+        cut = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
+        words, starts = cut.values.dictionary_encode(), cut.offsets.to_numpy()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)
+        data = memoryview(ids.buffers()[2] or b"")
+        heads = self._whole(pc.if_else(uncut, texts, cut.values.take(cut.offsets[:-1])).to_pylist())
+        bounds = zip(places[starts[:-1] + 1].tolist(), places[starts[1:]].tolist(), strict=True)
+        return [head + data[a:b] for head, (a, b) in zip(heads, bounds, strict=True)]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word with a space before it."""
+        new = distinct.filter(pc.invert(pc.is_in(distinct, self.words)))
+        odd = pc.match_substring_regex(new, self.blank_end)
+        plain, others = new.filter(pc.invert(odd)), new.filter(odd)
+        parts = [self._joined(plain[i : i + self.at_once]) for i in range(0, len(plain), self.at_once)]
+        parts.append(pa.array(self._whole([" " + w for w in others.to_pylist()]), pa.large_binary()))
+        words = pa.concat_arrays([self.words, plain, others])
+        ids = pa.concat_arrays([self.ids, *parts])
+        found = ids.take(pc.index_in(distinct, words))
+        if len(words) > self.limit:
+            words, ids = distinct[: self.limit], found[: self.limit]
+        short = pc.less_equal(pc.binary_length(words), self.longest)
+        self.words, self.ids = words.filter(short), ids.filter(short)
         return found
 
-    def _marks(self, marks: str) -> bytes:
-        found = self.mark_ids.get(marks)
-        if found is None:
-            found = self.encode(marks)
-            if len(marks) <= 3:  # few enough to keep them all
-                self.mark_ids[marks] = found
-        return found
+    def _joined(self, words: pa.Array) -> pa.Array:
+        """``_look_up`` for new words without white space at their ends."""
+        together = pa.ListArray.from_arrays([0, len(words)], words)
+        text = " " + pc.binary_join(together, pa.scalar(" ", words.type))[0].as_py()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}")
+        places = np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * self.width
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(places), pa.py_buffer(ids)])
 
 
 _ENCODERS: dict[int, tuple] = {}
 
 
 def encoder(description: str) -> tuple:
-    """(encode a text to packed ids, bytes per id, forget the words seen), kept for the life of the worker."""
+    """(encode texts to packed ids, bytes per id, forget the words seen), kept for the life of the worker."""
     key = hash(description)
     if key not in _ENCODERS:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(description)
-        width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-        by_words = type(tokenizer.pre_tokenizer).__name__ == "ByteLevel" and tokenizer.normalizer is None
-
-        pack = lambda ids: struct.pack(f"<{len(ids)}{'H' if width == 2 else 'I'}", *ids)
-        whole = lambda text: pack(tokenizer.encode(text, add_special_tokens=False).ids)
-        merge = tokenizer.model.tokenize
-
-        ids = WordIds(whole, lambda piece: pack([t.id for t in merge(piece)])) if by_words else {}
-
-        def encode(text: str) -> bytes:
-            first, *words = text.split(" ")
-            try:
-                return b"".join([whole(first), *map(ids.__getitem__, words)])
-            except TypeError:
-                return whole(text)
-
-        _ENCODERS[key] = (encode if by_words else whole, width, ids.clear)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        ids = WordIds(Tokenizer.from_str(description))
+        _ENCODERS[key] = (ids, ids.width, ids.clear)
     return _ENCODERS[key]
 
 
@@ -188,7 +201,6 @@ def token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_ids: i
         end = end_id.to_bytes(width, "little")
         shard, block, first = TaskContext.get().partitionId(), 0, 0
         names, parts, sizes, held = [], [], [], 0
-        last, ids = None, b""
 
         def row() -> pa.RecordBatch:
             known = [x for x in names if x is not None]
@@ -209,13 +221,10 @@ def token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_ids: i
             return pa.RecordBatch.from_pylist([values], schema=BLOCK_SCHEMA)
 
         for batch in batches:
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                text = text.as_py() or ""
-                if text != last:  # copies of a document stand side by side
-                    last, ids = text, encode(text) + end
+            for name, ids in zip(batch.column("doc_id").to_pylist(), encode.pack_texts(batch.column("text")), strict=True):
                 names.append(name)
-                parts.append(ids)
-                sizes.append(len(ids) // width)
+                parts += ids, end
+                sizes.append(len(ids) // width + 1)
                 held += sizes[-1]
                 if held >= block_ids:
                     yield row()

@@ -86,6 +86,40 @@ def test_words_with_marks_and_few_kept(tokenizer_path, monkeypatch):
         assert np.frombuffer(encode(part), f"<u{width}").tolist() == want
 
 
+def test_each_word_is_encoded_once_and_with_others(tokenizer_path):
+    calls = []
+
+    class Counted:
+        def __init__(self):
+            self.tokenizer = Tokenizer.from_file(tokenizer_path)
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(sum(map(len, texts)))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    texts = [f"The word{i % 700} and word{i % 900}, in  text\n {i}." for i in range(3000)]
+    ids = token_store.WordIds(Counted())
+    want = [ids.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for most in (45_000, 9_000):  # the second time only the first words, which have no space before them
+        calls.clear()
+        assert [np.frombuffer(x, "<u2").tolist() for x in ids.pack_texts(pa.array(texts))] == want
+        assert len(calls) <= 3
+        assert sum(calls) <= most
+
+
+def test_cuts_around_white_space(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    blanks = ["", " ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "\u200b"]
+    runs = [a + b + c for a in blanks for b in blanks for c in blanks]
+    texts = [text for run in runs for text in (f"a{run}b", f"{run}a", f"a{run}")]
+    ids = token_store.WordIds(tokenizer)
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(x, "<u2").tolist() for x in ids.pack_texts(pa.array(texts))] == want
+
+
 def test_no_documents(spark, tmp_path, tokenizer_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert digests(spark, docs, tokenizer_path, tmp_path) == []
