@@ -107,7 +107,7 @@ class WordIds:
 
     limit = 250_000
     longest = 64  # longer words seldom come twice
-    at_once = 20_000  # new words in one text: the tokenizer takes some 100 bytes a token
+    at_once = 5_000  # new words in one text: the tokenizer takes some 100 bytes a token
     blank = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
     inner_space = f"{blank} ({blank}|$)"
     blank_end = f"^({blank}|$)|{blank}$"
@@ -116,9 +116,8 @@ class WordIds:
         self.tokenizer = tokenizer
         self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.by_words = type(tokenizer.pre_tokenizer).__name__ == "ByteLevel" and tokenizer.normalizer is None
-        vocabulary = tokenizer.get_vocab()
-        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self.after_space = np.fromiter(((t or "").startswith("\u0120") for t in tokens), bool)
         self.clear()
 
     def clear(self) -> None:
@@ -150,14 +149,16 @@ class WordIds:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of each word with a space before it."""
-        new = distinct.filter(pc.invert(pc.is_in(distinct, self.words)))
+        known = pc.index_in(distinct, self.words)
+        new = distinct.filter(known.is_null())
         odd = pc.match_substring_regex(new, self.blank_end)
         plain, others = new.filter(pc.invert(odd)), new.filter(odd)
         parts = [self._joined(plain[i : i + self.at_once]) for i in range(0, len(plain), self.at_once)]
         parts.append(pa.array(self._whole([" " + w for w in others.to_pylist()]), pa.large_binary()))
+        added = pc.index_in(distinct, pa.concat_arrays([plain, others]))
         words = pa.concat_arrays([self.words, plain, others])
         ids = pa.concat_arrays([self.ids, *parts])
-        found = ids.take(pc.index_in(distinct, words))
+        found = ids.take(pc.coalesce(known, pc.add(added, len(self.words))))
         if len(words) > self.limit:
             words, ids = distinct[: self.limit], found[: self.limit]
         short = pc.less_equal(pc.binary_length(words), self.longest)
